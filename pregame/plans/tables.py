@@ -256,6 +256,45 @@ def build_team_games_of(games: DataFrame) -> DataFrame:
     return point_in_time_history(unpivot_sides(games)).select(*TEAM_GAMES_COLUMNS)
 
 
+PRIOR_TOTALS_COLUMNS = (
+    "game_id",
+    "team_id",
+    "games_played_before",
+    "cum_wins_before",
+    "cum_losses_before",
+    "cum_points_for_before",
+    "cum_points_against_before",
+    "pregame_win_pct",
+    "pregame_points_for_pg",
+    "pregame_points_against_pg",
+    "pregame_point_diff_pg",
+)
+LAST3_COLUMNS = (
+    "game_id",
+    "team_id",
+    "pregame_last3_points_for_pg",
+    "pregame_last3_points_against_pg",
+    "pregame_last3_win_pct",
+    "pregame_last3_point_diff_pg",
+)
+REST_COLUMNS = ("game_id", "team_id", "previous_gameday", "days_rest_calc")
+
+
+def team_prior_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's totals and per-game means over all strictly earlier games."""
+    return point_in_time_history(unpivot_sides(build_games(spark, folder))).select(*PRIOR_TOTALS_COLUMNS)
+
+
+def team_last3_form(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's means over its up to three previous games."""
+    return point_in_time_history(unpivot_sides(build_games(spark, folder))).select(*LAST3_COLUMNS)
+
+
+def team_rest_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days since each team's previous game (seven on its first row)."""
+    return point_in_time_history(unpivot_sides(build_games(spark, folder))).select(*REST_COLUMNS)
+
+
 def build_team_games(spark: SparkSession, folder: str) -> DataFrame:
     """Team-game rows with history features, from both feeds."""
     return build_team_games_of(build_games(spark, folder))
@@ -391,7 +430,8 @@ team_games AS (
         pregame_points_for_pg - pregame_points_against_pg AS pregame_point_diff_pg,
         l3_for AS pregame_last3_points_for_pg, l3_against AS pregame_last3_points_against_pg,
         l3_win AS pregame_last3_win_pct, l3_for - l3_against AS pregame_last3_point_diff_pg,
-        CAST(coalesce(date_diff('day', previous_gameday, gameday), 7) AS INTEGER) AS days_rest_calc
+        CAST(coalesce(date_diff('day', previous_gameday, gameday), 7) AS INTEGER) AS days_rest_calc,
+        previous_gameday
     FROM team_means
 )"""
 
@@ -412,7 +452,10 @@ matchups AS (
 )"""
 
 BUILD_GAMES_SQL = f"WITH {GAMES_SQL}\nSELECT * FROM games"
-BUILD_TEAM_GAMES_SQL = f"WITH {TEAM_GAMES_SQL}\nSELECT * FROM team_games"
+BUILD_TEAM_GAMES_SQL = f"WITH {TEAM_GAMES_SQL}\nSELECT * EXCLUDE (previous_gameday) FROM team_games"
+TEAM_PRIOR_TOTALS_SQL = f"WITH {TEAM_GAMES_SQL}\nSELECT {', '.join(PRIOR_TOTALS_COLUMNS)} FROM team_games"
+TEAM_LAST3_FORM_SQL = f"WITH {TEAM_GAMES_SQL}\nSELECT {', '.join(LAST3_COLUMNS)} FROM team_games"
+TEAM_REST_DAYS_SQL = f"WITH {TEAM_GAMES_SQL}\nSELECT {', '.join(REST_COLUMNS)} FROM team_games"
 BUILD_MATCHUPS_SQL = f"WITH {MATCHUPS_SQL}\nSELECT * FROM matchups"
 TEAM_GAME_ROWS_SQL = f"""WITH {TEAM_GAMES_SQL}
 SELECT game_id, season, week, gameday, team_id, opponent_team, is_home, points_for, points_against, win FROM team_rows"""
