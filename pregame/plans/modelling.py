@@ -541,8 +541,8 @@ SELECT feature, count(*) AS non_null, median(value) AS median FROM long GROUP BY
 FEATURE_NULL_PROFILE_SQL = f"""WITH {_FRAME_SQL},
 wide AS (SELECT split, {", ".join(MODEL_FEATURES)} FROM frame),
 long AS (
-    SELECT split, feature, value FROM (UNPIVOT INCLUDE NULLS wide
-        ON {", ".join(MODEL_FEATURES)} INTO NAME feature VALUE value)
+    SELECT split, feature, value FROM wide
+    UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(MODEL_FEATURES)}))
 )
 SELECT feature, split, count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS nulls,
        CAST(count(*) FILTER (WHERE value IS NULL) AS DOUBLE) / count(*) AS null_share
