@@ -335,13 +335,60 @@ def select_scorer(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- fitted classifiers
 
 
+# The forest is grown as several smaller forests whose class probabilities are averaged
+# (a forest's probability is the mean over its trees, so this is one forest of
+# FOREST_TREES trees). MLlib grows all trees of one fit level by level at once; smaller
+# fits keep that state within an executor's heap.
+FOREST_TREES_PER_FIT = 100
+
+
+class AveragedForest:
+    """Median-fill stage plus sub-forests; ``transform`` adds ``p_home``, the mean of the
+    sub-forests' positive-class probabilities weighted by their tree counts."""
+
+    def __init__(self, prep, forests):
+        self.prep = prep
+        self.forests = list(forests)
+
+    @property
+    def total_trees(self) -> int:
+        return sum(f.getNumTrees for f in self.forests)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        out = self.prep.transform(df)
+        weighted = []
+        for i, forest in enumerate(self.forests):
+            forest = forest.copy()
+            forest.setProbabilityCol(f"_prob{i}").setRawPredictionCol(f"_raw{i}").setPredictionCol(f"_pred{i}")
+            out = forest.transform(out)
+            weighted.append(vector_to_array(f"_prob{i}")[1] * float(forest.getNumTrees))
+        total = weighted[0]
+        for w in weighted[1:]:
+            total = total + w
+        return out.withColumn("p_home", total / float(self.total_trees))
+
+
+def fit_forest(train: DataFrame, features: Sequence[str] = MODEL_FEATURES, trees: int = FOREST_TREES) -> AveragedForest:
+    """Fit the median fill once, then sub-forests of at most FOREST_TREES_PER_FIT trees
+    with seeds FOREST_SEED, FOREST_SEED + 1, ..."""
+    prep = FeaturePrep(features, scale=False).fit(train)
+    prepared = prep.transform(train).select("features", "label_d").persist(StorageLevel.MEMORY_AND_DISK)
+    forests, grown, k = [], 0, 0
+    while grown < trees:
+        n = min(FOREST_TREES_PER_FIT, trees - grown)
+        forests.append(forest_pipeline(features, n, FOREST_SEED + k).getStages()[1].fit(prepared))
+        grown, k = grown + n, k + 1
+    prepared.unpersist()
+    return AveragedForest(prep, forests)
+
+
 @dataclass
 class FittedModels:
-    """Both fitted pipelines and the frame they were fitted from."""
+    """Both fitted models and the frame they were fitted from."""
 
     frame: DataFrame
     logistic: PipelineModel
-    forest: PipelineModel
+    forest: AveragedForest
     train_rows: int
 
 
@@ -365,7 +412,7 @@ def logistic_pipeline(train_rows: int, features: Sequence[str] = MODEL_FEATURES)
     return Pipeline(stages=[FeaturePrep(features, scale=True), lr])
 
 
-def forest_pipeline(features: Sequence[str] = MODEL_FEATURES, trees: int = FOREST_TREES) -> Pipeline:
+def forest_pipeline(features: Sequence[str] = MODEL_FEATURES, trees: int = FOREST_TREES, seed: int = FOREST_SEED) -> Pipeline:
     """Median fill (no scaling), then the random forest."""
     rf = RandomForestClassifier(
         featuresCol="features",
@@ -374,9 +421,12 @@ def forest_pipeline(features: Sequence[str] = MODEL_FEATURES, trees: int = FORES
         maxDepth=FOREST_DEPTH,
         minInstancesPerNode=FOREST_MIN_LEAF,
         featureSubsetStrategy=FOREST_FEATURES_PER_SPLIT,
-        seed=FOREST_SEED,
+        seed=seed,
         cacheNodeIds=True,
-        maxMemoryInMB=1024,
+        # Per-task budget for node statistics: every task slot of an executor may hold
+        # this much at once, so a small budget keeps many slots within one heap at the
+        # cost of a few more passes. It does not change the tree settings.
+        maxMemoryInMB=64,
     )
     return Pipeline(stages=[FeaturePrep(features, scale=False), rf])
 
@@ -407,16 +457,16 @@ def fit_models(spark: SparkSession, folder: str, reuse: bool = True) -> FittedMo
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     n = train.count()
     logistic = logistic_pipeline(n).fit(train)
-    forest = forest_pipeline().fit(train)
+    forest = fit_forest(train)
     fitted = FittedModels(frame, logistic, forest, n)
     _FITTED[key] = fitted
     return fitted
 
 
-def score_rows(model: PipelineModel, frame: DataFrame, name: str) -> DataFrame:
+def score_rows(model, frame: DataFrame, name: str) -> DataFrame:
     """Positive-class probability and 0.5-threshold prediction (inclusive) per game."""
     out = model.transform(_with_label(frame))
-    score = vector_to_array("probability")[1]
+    score = F.col("p_home") if "p_home" in out.columns else vector_to_array("probability")[1]
     return out.select(
         "game_id",
         F.lit(name).alias("model"),
