@@ -28,6 +28,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -39,16 +40,19 @@ from pregame.llm.common import stored, table
 
 MAGIC = b"TIDS"
 #: Distinct words whose ids a Python worker remembers before it starts anew.
-WORDS_KEPT = 600_000
+WORDS_KEPT = 1_200_000
 #: Words tokenized in one call.
 CALL = 4096
+#: Tells whether words can be tokenized one by one: cases, accents, marks and white space.
+PROBE = "It's a Test,  of\tGR\u00dc\u00dfE. na\u00efve \u00c9tude, 42 \u0421\u043b\u043e\u0432\u043e \u4e2d\u6587 e\u0301t\u00e9... (x)\n"
 
 
 class WordIds(dict):
     """Ids of words seen so far: word -> row; the rows' ids lie one after another.
 
-    The tokenizer splits at white space before anything else, so a text's ids are its words'
-    ids in a row, and each distinct word needs tokenizing only once.
+    Many tokenizers split at white space before anything else. A text's ids are then its
+    words' ids in a row, and each distinct word needs tokenizing only once. Whether that
+    holds is tried out on a probe; other tokenizers get every text whole.
     """
 
     def __init__(self, path: str):
@@ -56,31 +60,55 @@ class WordIds(dict):
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.merged, self.letters = self.tokenizer.model.tokenize, _ByteLetters()
+        self.reset()
+        self.by_word = self.encode_words(PROBE.encode()).tolist() == self.whole([PROBE])[0]
         self.reset()
 
     def reset(self) -> None:
         self.clear()
         self.new: list[bytes] = []
-        self.starts, self.ids, self.used = np.zeros(1, np.int64), np.empty(1 << 16, np.int32), 0
+        self.starts, self.ids = np.zeros(1 << 16, np.int64), np.empty(1 << 16, np.int32)
+        self.known, self.used = 0, 0
 
     def __missing__(self, word: bytes) -> int:
         self[word] = row = len(self)
         self.new.append(word)
         return row
 
+    def whole(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _simple(self, word: str) -> list[int] | None:
+        """Ids of a word of plain letters, with or without a full stop or comma, straight from the vocabulary's merges."""
+        letters, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
+        if not letters.isascii():
+            if not letters or max(letters) >= "\u0600" or "\u03a3" in letters or not is_normalized("NFC", letters):
+                return None
+            letters = letters.lower()
+        if not letters.isalpha():
+            return None
+        return [t.id for part in (letters.translate(self.letters), mark) if part for t in self.merged(part)]
+
     def _learn(self) -> None:
-        for at in range(0, len(self.new), CALL):
-            words = [w.decode("utf-8", "replace") for w in self.new[at : at + CALL]]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            ends = np.cumsum([len(x) for x in found]) + self.used
-            while ends[-1] > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-            self.ids[self.used : ends[-1]] = [i for x in found for i in x]
-            self.starts = np.concatenate([self.starts, ends])
-            self.used = int(ends[-1])
+        words = [w.decode("utf-8", "replace") for w in self.new]
+        found = [self._simple(w) for w in words]
+        others = [i for i, ids in enumerate(found) if ids is None]
+        for at in range(0, len(others), CALL):
+            some = others[at : at + CALL]
+            for i, ids in zip(some, self.whole([words[i] for i in some]), strict=True):
+                found[i] = ids
+        ends = np.cumsum([len(x) for x in found]) + self.used
+        while ends[-1] > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
+        while len(self) >= len(self.starts):
+            self.starts = np.concatenate([self.starts, np.empty_like(self.starts)])
+        self.ids[self.used : ends[-1]] = [i for x in found for i in x]
+        self.starts[self.known + 1 : len(self) + 1] = ends
+        self.known, self.used = len(self), int(ends[-1])
         self.new.clear()
 
-    def encode(self, text: bytes) -> np.ndarray:
+    def encode_words(self, text: bytes) -> np.ndarray:
         words = text.lower().split()  # of A-Z only; the tokenizer lower-cases the rest alike
         if len(self) > WORDS_KEPT:
             self.reset()
@@ -93,6 +121,19 @@ class WordIds(dict):
         total = int(ends[-1]) if len(ends) else 0
         return self.ids[np.arange(total) + np.repeat(starts - (ends - lengths), lengths)]
 
+    def encode(self, text: bytes) -> np.ndarray:
+        return self.encode_words(text) if self.by_word else np.array(self.whole([text.decode("utf-8", "replace")])[0], np.int32)
+
+
+class _ByteLetters(dict):
+    """Code point -> the characters that byte-level vocabularies show its UTF-8 bytes as."""
+
+    def __missing__(self, point: int) -> str:
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self[point] = shown = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(point))[0][0]
+        return shown
+
 
 @lru_cache(1)
 def word_ids(path: str) -> WordIds:
