@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregame.llm.common import stored, table
+from pregame.llm.common import table
 from pregame.llm.decontamination import contained_items
 from pregame.llm.language import UNKNOWN, held_out, predicted, train
 from pregame.llm.mixing import mix
 from pregame.llm.simhash import near_duplicates
 from pregame.llm.tokens import token_digests
+from pregame.session import stored
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:

@@ -23,6 +23,10 @@ def nan_to_null(c: ColumnLike) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+#: A decimal number with a fraction, however small; a decimal cast would round it away.
+PARTLY = r"^[+-]?[0-9]*\.[0-9]*[1-9][0-9]*$"
+
+
 def parse_round(text: ColumnLike, error_label: str = "week") -> Column:
     """Read round text such as ``'7'``, ``'07'``, ``' 7 '`` or ``'7.0'`` as an integer.
 
@@ -34,7 +38,7 @@ def parse_round(text: ColumnLike, error_label: str = "week") -> Column:
     number = F.trim(raw.cast("string")).try_cast("decimal(38,6)")
     return (
         F.when(number.isNull(), F.lit(None).cast("int"))
-        .when(number == F.floor(number), number.try_cast("int"))
+        .when((number == F.floor(number)) & ~F.trim(raw.cast("string")).rlike(PARTLY), number.try_cast("int"))
         .otherwise(
             F.raise_error(F.concat(F.lit(f"{error_label} is not a whole number: "), raw.cast("string"))).cast("int")
         )

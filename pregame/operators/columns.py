@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 
 class MissingColumnsError(ValueError):
-    """A table lacks columns a job needs; the message names the table and every column."""
+    """Tables lack columns that a job needs; ``missing`` names every table and column."""
 
-    def __init__(self, table_name: str, missing: Sequence[str]):
-        self.table_name = table_name
-        self.missing = list(missing)
-        super().__init__(f"{table_name} is missing required columns: {self.missing}")
+    def __init__(self, missing: Mapping[str, Sequence[str]]):
+        self.missing = {table: list(columns) for table, columns in missing.items()}
+        super().__init__("; ".join(f"{table} is missing required columns: {columns}" for table, columns in self.missing.items()))
 
 
 def missing_columns(df: DataFrame, required: Iterable[str], alternatives: Mapping[str, Sequence[str]] | None = None) -> list[str]:
@@ -40,7 +39,7 @@ def require_columns(
     """Return ``df`` unchanged, or raise naming the table and all missing columns."""
     missing = missing_columns(df, required, alternatives)
     if missing:
-        raise MissingColumnsError(table_name, missing)
+        raise MissingColumnsError({table_name: missing})
     return df
 
 
@@ -82,11 +81,6 @@ def select_optional(df: DataFrame, core: Sequence[str], optional: Sequence[str]
     return df.select(*core, *[c for c in optional if c in have and c not in core])
 
 
-def prefix_columns(df: DataFrame, prefix: str, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """``keep`` unchanged followed by ``columns`` renamed ``prefix + name``."""
-    return df.select(*keep, *[F.col(c).alias(prefix + c) for c in columns])
-
-
 def derive_if_present(
     df: DataFrame,
     name: str,

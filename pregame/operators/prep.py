@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Param, Params
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,19 +58,32 @@ def scaling_frame(filled: DataFrame, columns: Sequence[str]) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-class FeaturePrepModel(Model):
-    """Fills, optionally standardises and assembles the kept features into ``outputCol``."""
+class FeaturePrepModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Fills, optionally standardises and assembles the kept features into ``output_col``.
+
+    The statistics are parameters of the stage, so a stored pipeline holds them.
+    """
+
+    median_of = Param(Params._dummy(), "median_of", "median of each kept feature, in order")
+    scaling_of = Param(Params._dummy(), "scaling_of", "mean and scale of each feature, or nothing")
+    output_col = Param(Params._dummy(), "output_col", "name of the vector column")
 
     def __init__(
         self,
-        medians: dict[str, float],
-        scaling: dict[str, tuple[float, float]] | None,
+        medians: dict[str, float] | None = None,
+        scaling: dict[str, tuple[float, float]] | None = None,
         output_col: str = "features",
     ):
         super().__init__()
-        self.medians = dict(medians)
-        self.scaling = dict(scaling) if scaling is not None else None
-        self.output_col = output_col
+        self._set(median_of=dict(medians or {}), scaling_of={c: list(s) for c, s in (scaling or {}).items()}, output_col=output_col)
+
+    @property
+    def medians(self) -> dict[str, float]:
+        return self.getOrDefault(self.median_of)
+
+    @property
+    def scaling(self) -> dict[str, list[float]]:
+        return self.getOrDefault(self.scaling_of)
 
     @property
     def features(self) -> list[str]:
@@ -75,11 +91,26 @@ class FeaturePrepModel(Model):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         df = fill_columns(dataset, self.medians)
-        if self.scaling is not None:
-            df = df.withColumns(
-                {c: (F.col(c) - F.lit(m)) / F.lit(s) for c, (m, s) in self.scaling.items()}
-            )
-        return VectorAssembler(inputCols=self.features, outputCol=self.output_col).transform(df)
+        df = df.withColumns({c: (F.col(c) - F.lit(m)) / F.lit(s) for c, (m, s) in self.scaling.items()})
+        return VectorAssembler(inputCols=self.features, outputCol=self.getOrDefault(self.output_col)).transform(df)
+
+
+class MeanProbability(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Average the positive-class probabilities of several forests, weighted by their trees.
+
+    Forest ``i`` writes the column ``prob_<i>``; the mean is added as ``p_home``.
+    """
+
+    trees = Param(Params._dummy(), "trees", "number of trees of each forest")
+
+    def __init__(self, trees: Sequence[int] = ()):
+        super().__init__()
+        self._set(trees=list(trees))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        trees = self.getOrDefault(self.trees)
+        total = sum((vector_to_array(f"prob_{i}")[1] * float(n) for i, n in enumerate(trees)), F.lit(0.0))
+        return dataset.withColumn("p_home", total / float(sum(trees)))
 
 
 class FeaturePrep(Estimator):

@@ -14,9 +14,7 @@ from pyspark.sql import types as T_
 
 from pregame.functions import game_key, parse_round
 from pregame.operators.columns import (
-    MissingColumnsError,
     drop_duplicate_labels,
-    missing_columns,
     rename_synonyms,
     require_columns,
 )
@@ -30,35 +28,13 @@ from pregame.plans.feed_state import (
 )
 from pregame.sources import SNAPSHOT, TEAM_DIRECTORY, UPDATES, read_snapshot, read_team_directory, read_updates
 
-# Required columns per landed table; a team key may appear under any of its synonyms.
-REQUIRED_BY_TABLE: Mapping[str, Sequence[str]] = {
-    SNAPSHOT: T.SCHEDULE_REQUIRED,
-    UPDATES: T.SCHEDULE_REQUIRED,
-    TEAM_DIRECTORY: ("team_id",),
-}
-ALTERNATIVES_BY_TABLE: Mapping[str, Mapping[str, Sequence[str]]] = {
-    TEAM_DIRECTORY: {"team_id": T.TEAM_SYNONYMS["team_id"]},
-}
-
-
 # ---------------------------------------------------------------- required columns
 
 
 def required_columns_rows(frames: Mapping[str, DataFrame]) -> list[tuple[str, str, bool]]:
     """(table, column, present) for every required column of every given table."""
-    rows = []
-    for table, df in frames.items():
-        missing = set(missing_columns(df, REQUIRED_BY_TABLE[table], ALTERNATIVES_BY_TABLE.get(table)))
-        rows += [(table, c, c not in missing) for c in REQUIRED_BY_TABLE[table]]
-    return rows
-
-
-def validate_feeds(frames: Mapping[str, DataFrame]) -> None:
-    """Raise naming the first table with missing required columns and all of them."""
-    for table, df in frames.items():
-        missing = missing_columns(df, REQUIRED_BY_TABLE[table], ALTERNATIVES_BY_TABLE.get(table))
-        if missing:
-            raise MissingColumnsError(table, missing)
+    missing = T.missing_by_table(frames)
+    return [(table, c, c not in missing[table]) for table in frames for c in T.REQUIRED_BY_TABLE[table]]
 
 
 def required_columns_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +96,9 @@ def dropped_rows_by_reason_of(current: DataFrame, seasons: Sequence[int] = DEFAU
 
 def dropped_rows_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     """Why each feed game was left out of games, or that it was kept."""
-    return dropped_rows_by_reason_of(current_feed_rows(read_snapshot(spark, folder), read_updates(spark, folder)))
+    return dropped_rows_by_reason_of(
+        current_feed_rows(read_snapshot(spark, folder), read_updates(spark, folder), T.SCHEDULE_REQUIRED)
+    )
 
 
 def duplicate_game_keys_of(current: DataFrame, seasons: Sequence[int] = DEFAULT_SEASONS) -> DataFrame:
@@ -139,7 +117,9 @@ def duplicate_game_keys_of(current: DataFrame, seasons: Sequence[int] = DEFAULT_
 
 def duplicate_game_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Check that completed regular-season feed games give unique game keys."""
-    return duplicate_game_keys_of(current_feed_rows(read_snapshot(spark, folder), read_updates(spark, folder)))
+    return duplicate_game_keys_of(
+        current_feed_rows(read_snapshot(spark, folder), read_updates(spark, folder), T.SCHEDULE_REQUIRED)
+    )
 
 
 # ---------------------------------------------------------------- referential check
@@ -170,7 +150,7 @@ def feed_revision_stats_of(snapshot: DataFrame, updates: DataFrame) -> DataFrame
     """Rows, repeats, games touched and current changes per kind of change."""
     changes = updates.groupBy("change_id", "change_kind", "feed_game_id").agg(F.count(F.lit(1)).alias("copies"))
     current = (
-        current_feed_rows(snapshot, updates)
+        current_feed_rows(snapshot, updates, ())
         .where(F.col("from_updates") == 1)
         .select("change_id", F.lit(1).alias("is_current"))
     )
@@ -324,12 +304,12 @@ FROM team_directory GROUP BY team_abbr, team_full_name"""
 
 def _required_sql() -> str:
     values = []
-    for table, columns in REQUIRED_BY_TABLE.items():
+    for table, columns in T.REQUIRED_BY_TABLE.items():
         for c in columns:
-            names = [c, *ALTERNATIVES_BY_TABLE.get(table, {}).get(c, ())]
+            names = [c, *T.ALTERNATIVES_BY_TABLE.get(table, {}).get(c, ())]
             values.append(f"('{table}', '{c}', {[n for n in names]})")
     described = " UNION ALL ".join(
-        f"SELECT '{t}' AS table_name, column_name FROM (DESCRIBE {t})" for t in REQUIRED_BY_TABLE
+        f"SELECT '{t}' AS table_name, column_name FROM (DESCRIBE {t})" for t in T.REQUIRED_BY_TABLE
     )
     return f"""
 WITH req(table_name, column_name, names) AS (VALUES {", ".join(values)}),

@@ -70,10 +70,17 @@ def tag_feed_rows(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     return snap.unionByName(upd)
 
 
-def current_feed_rows(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
+def current_feed_rows(snapshot: DataFrame, updates: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Current row of every feed game, all seasons, keeping ``change_id`` and
-    ``change_kind`` of the winning row (NULL when the snapshot row is current)."""
-    return latest_per_key(tag_feed_rows(snapshot, updates), ["feed_game_id"], CURRENT_ORDER)
+    ``change_kind`` of the winning row (NULL when the snapshot row is current).
+
+    The row is picked as a whole, so Spark cannot tell which columns are used later.
+    ``columns`` names those that are: only they, the key and the ordering are then read.
+    """
+    rows = tag_feed_rows(snapshot, updates)
+    if columns is not None:
+        rows = rows.select(*[c for c in rows.columns if c in {"feed_game_id", *CURRENT_ORDER, *columns}])
+    return latest_per_key(rows, ["feed_game_id"], CURRENT_ORDER)
 
 
 def in_seasons(season_col: str, seasons: Sequence[int]) -> F.Column:
@@ -83,16 +90,21 @@ def in_seasons(season_col: str, seasons: Sequence[int]) -> F.Column:
     return F.col(season_col).isin(list(seasons))
 
 
-def feed_current_state_of(snapshot: DataFrame, updates: DataFrame, seasons: Sequence[int] = DEFAULT_SEASONS) -> DataFrame:
-    """Current feed rows whose current season is in ``seasons``, columns unchanged."""
-    current = current_feed_rows(snapshot, updates)
-    cols = [c for c in FEED_COLUMNS if c in current.columns]
+def feed_current_state_of(
+    snapshot: DataFrame,
+    updates: DataFrame,
+    seasons: Sequence[int] = DEFAULT_SEASONS,
+    columns: Sequence[str] = FEED_COLUMNS,
+) -> DataFrame:
+    """Current feed rows whose current season is in ``seasons``; ``columns`` unchanged."""
+    current = current_feed_rows(snapshot, updates, ["season", *columns])
+    cols = [c for c in FEED_COLUMNS if c in current.columns and c in {"season", *columns}]
     return current.where(in_seasons("season", seasons)).select(*cols)
 
 
-def feed_current_state(spark: SparkSession, folder: str) -> DataFrame:
+def feed_current_state(spark: SparkSession, folder: str, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
     """Current state of every feed game in seasons 2010-2024 (snapshot merged with changes)."""
-    return feed_current_state_of(read_snapshot(spark, folder), read_updates(spark, folder))
+    return feed_current_state_of(read_snapshot(spark, folder), read_updates(spark, folder), columns=columns)
 
 
 def parse_week_of(current: DataFrame) -> DataFrame:
@@ -101,7 +113,7 @@ def parse_week_of(current: DataFrame) -> DataFrame:
 
 def parse_week(spark: SparkSession, folder: str) -> DataFrame:
     """Each current row's week text and its lenient integer reading (NULL when unreadable)."""
-    return parse_week_of(feed_current_state(spark, folder))
+    return parse_week_of(feed_current_state(spark, folder, ["feed_game_id", "week"]))
 
 
 def game_id_key_of(current: DataFrame) -> DataFrame:
@@ -115,7 +127,7 @@ def game_id_key_of(current: DataFrame) -> DataFrame:
 
 def game_id_key(spark: SparkSession, folder: str) -> DataFrame:
     """Readable game key of each current row whose season and week are usable."""
-    return game_id_key_of(feed_current_state(spark, folder))
+    return game_id_key_of(feed_current_state(spark, folder, ["feed_game_id", "week", "away_team", "home_team"]))
 
 
 def outcome_and_winner_of(current: DataFrame) -> DataFrame:
@@ -129,7 +141,7 @@ def outcome_and_winner_of(current: DataFrame) -> DataFrame:
 
 def outcome_and_winner(spark: SparkSession, folder: str) -> DataFrame:
     """Home-win flag and winner of every completed current row, any game type."""
-    return outcome_and_winner_of(feed_current_state(spark, folder))
+    return outcome_and_winner_of(feed_current_state(spark, folder, ["feed_game_id", "away_team", "home_team", "away_score", "home_score"]))
 
 
 def market_implied_probs_of(current: DataFrame) -> DataFrame:
@@ -145,7 +157,7 @@ def market_implied_probs_of(current: DataFrame) -> DataFrame:
 
 def market_implied_probs(spark: SparkSession, folder: str) -> DataFrame:
     """Moneyline-implied win probabilities of each current row."""
-    return market_implied_probs_of(feed_current_state(spark, folder))
+    return market_implied_probs_of(feed_current_state(spark, folder, ["feed_game_id", "away_moneyline", "home_moneyline"]))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -180,6 +192,7 @@ SELECT {", ".join(FEED_COLUMNS)} FROM current_state
 WEEK_SQL = """CASE
     WHEN TRY_CAST(trim(week) AS DECIMAL(38, 6)) IS NULL THEN NULL
     WHEN TRY_CAST(trim(week) AS DECIMAL(38, 6)) = floor(TRY_CAST(trim(week) AS DECIMAL(38, 6)))
+         AND NOT regexp_matches(trim(week), '^[+-]?[0-9]*[.][0-9]*[1-9][0-9]*$')
         THEN TRY_CAST(TRY_CAST(trim(week) AS DECIMAL(38, 6)) AS INTEGER)
     ELSE error('week is not a whole number') END"""
 

@@ -9,7 +9,6 @@ refit on.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T_
 
+from pregame.functions import tenth_bin
 from pregame.operators.classification import (
     accuracy,
     classification_report,
@@ -26,10 +26,11 @@ from pregame.operators.classification import (
     threshold_predict,
 )
 from pregame.operators.columns import require_columns
-from pregame.operators.prep import FeaturePrep, fill_columns, scaling_frame
+from pregame.operators.prep import FeaturePrep, MeanProbability, fill_columns, scaling_frame
 from pregame.operators.quantiles import approx_medians, exact_medians
 from pregame.operators.ranking import approx_roc_auc, roc_auc, roc_curve
 from pregame.plans import tables as T
+from pregame.session import stored
 
 # Season split: train on 2010-2021, pick the model on 2022, report on 2023-2024.
 TRAIN_SEASONS = tuple(range(2010, 2022))
@@ -140,7 +141,7 @@ def model_frame_splits(spark: SparkSession, folder: str) -> DataFrame:
 def materialized_frame(spark: SparkSession, folder: str) -> DataFrame:
     """The model frame written once to the checkpoint folder, so that the statistics
     passes and the iterative fits read it instead of re-running the table build."""
-    return model_frame_splits(spark, folder).checkpoint(eager=True)
+    return stored(model_frame_splits(spark, folder), "model-frame")
 
 
 def split_sizes_of(frame: DataFrame) -> DataFrame:
@@ -203,7 +204,7 @@ def train_feature_medians_of(frame: DataFrame, features: Sequence[str] = MODEL_F
 
 def train_feature_medians(spark: SparkSession, folder: str) -> DataFrame:
     """Exact train median of each feature (features with no train value absent)."""
-    return train_feature_medians_of(model_frame_splits(spark, folder))
+    return train_feature_medians_of(materialized_frame(spark, folder))
 
 
 def approx_feature_medians(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,7 +221,7 @@ def train_feature_scaling_of(frame: DataFrame, features: Sequence[str] = MODEL_F
 
 def train_feature_scaling(spark: SparkSession, folder: str) -> DataFrame:
     """Train mean and population deviation (1 when 0) of each median-filled feature."""
-    return train_feature_scaling_of(model_frame_splits(spark, folder))
+    return train_feature_scaling_of(materialized_frame(spark, folder))
 
 
 def feature_null_profile_of(frame: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
@@ -241,6 +242,18 @@ def feature_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- the market as a scorer
 
 
+def calibration_by_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Home-win rate per tenth of the market's implied probability in each split, to see
+    whether the market drifts into the test seasons. A missing probability is a bin of its own."""
+    p = F.col("market_home_implied_prob")
+    frame = model_frame_splits(spark, folder)
+    return frame.groupBy("split", tenth_bin(p).alias("prob_bin")).agg(
+        F.count(F.lit(1)).alias("games_n"),
+        F.avg(p).alias("mean_implied_prob"),
+        F.avg(F.col(LABEL).cast("double")).alias("home_win_rate"),
+    )
+
+
 def market_threshold_predictions_of(frame: DataFrame) -> DataFrame:
     score = F.col("market_home_implied_prob")
     return frame.where(score.isNotNull()).select(
@@ -340,56 +353,22 @@ def select_scorer(spark: SparkSession, folder: str) -> DataFrame:
 # FOREST_TREES trees). MLlib grows all trees of one fit level by level at once; smaller
 # fits keep that state within an executor's heap.
 FOREST_TREES_PER_FIT = 100
+TRAIN_ROWS_PER_PARTITION = 100_000
 
 
-class AveragedForest:
-    """Median-fill stage plus sub-forests; ``transform`` adds ``p_home``, the mean of the
-    sub-forests' positive-class probabilities weighted by their tree counts."""
-
-    def __init__(self, prep, forests):
-        self.prep = prep
-        self.forests = list(forests)
-
-    @property
-    def total_trees(self) -> int:
-        return sum(f.getNumTrees for f in self.forests)
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        out = self.prep.transform(df)
-        weighted = []
-        for i, forest in enumerate(self.forests):
-            forest = forest.copy()
-            forest.setProbabilityCol(f"_prob{i}").setRawPredictionCol(f"_raw{i}").setPredictionCol(f"_pred{i}")
-            out = forest.transform(out)
-            weighted.append(vector_to_array(f"_prob{i}")[1] * float(forest.getNumTrees))
-        total = weighted[0]
-        for w in weighted[1:]:
-            total = total + w
-        return out.withColumn("p_home", total / float(self.total_trees))
-
-
-def fit_forest(train: DataFrame, features: Sequence[str] = MODEL_FEATURES, trees: int = FOREST_TREES) -> AveragedForest:
+def fit_forest(train: DataFrame, features: Sequence[str] = MODEL_FEATURES, trees: int = FOREST_TREES) -> PipelineModel:
     """Fit the median fill once, then sub-forests of at most FOREST_TREES_PER_FIT trees
-    with seeds FOREST_SEED, FOREST_SEED + 1, ..."""
+    with seeds FOREST_SEED, FOREST_SEED + 1, ... The pipeline's last stage averages them."""
     prep = FeaturePrep(features, scale=False).fit(train)
     prepared = prep.transform(train).select("features", "label_d").persist(StorageLevel.MEMORY_AND_DISK)
-    forests, grown, k = [], 0, 0
-    while grown < trees:
-        n = min(FOREST_TREES_PER_FIT, trees - grown)
-        forests.append(forest_pipeline(features, n, FOREST_SEED + k).getStages()[1].fit(prepared))
-        grown, k = grown + n, k + 1
+    forests, grown = [], []
+    while sum(grown) < trees:
+        k = len(grown)
+        grown.append(min(FOREST_TREES_PER_FIT, trees - sum(grown)))
+        forest = forest_pipeline(features, grown[-1], FOREST_SEED + k).getStages()[1].fit(prepared)
+        forests.append(forest.setProbabilityCol(f"prob_{k}").setRawPredictionCol(f"raw_{k}").setPredictionCol(f"class_{k}"))
     prepared.unpersist()
-    return AveragedForest(prep, forests)
-
-
-@dataclass
-class FittedModels:
-    """Both fitted models and the frame they were fitted from."""
-
-    frame: DataFrame
-    logistic: PipelineModel
-    forest: AveragedForest
-    train_rows: int
+    return PipelineModel([prep, *forests, MeanProbability(grown)])
 
 
 def logistic_pipeline(train_rows: int, features: Sequence[str] = MODEL_FEATURES) -> Pipeline:
@@ -435,32 +414,39 @@ def _with_label(frame: DataFrame) -> DataFrame:
     return frame.withColumn("label_d", F.col(LABEL).cast("double"))
 
 
-_FITTED: dict[tuple[str, str], FittedModels] = {}
+def training_rows(frame: DataFrame) -> DataFrame:
+    """The train split, dealt and ordered by the rows alone.
+
+    MLlib draws its samples partition by partition, so a fit must not depend on how many
+    cores or files there are.
+    """
+    train = _with_label(_train(frame))
+    parts = 8 + train.count() // TRAIN_ROWS_PER_PARTITION
+    return train.repartition(parts, "game_id").sortWithinPartitions("game_id")
+
+
+def fit_logistic(train: DataFrame) -> PipelineModel:
+    return logistic_pipeline(train.count()).fit(train)
 
 
-def fit_models(spark: SparkSession, folder: str, reuse: bool = True) -> FittedModels:
-    """Fit both pipelines on the train split of ``folder``'s tables.
+MODELS = {"logistic_regression": fit_logistic, "random_forest": fit_forest}
+_FITTED: dict[tuple, PipelineModel] = {}
 
-    Fitted models are kept for the session, keyed by application and folder, so the
-    queries that score, compare and report reuse one fit.
+
+def fitted(frame: DataFrame, name: str) -> PipelineModel:
+    """Model ``name`` fitted on the train rows of ``frame``, with its preprocessing.
+
+    The session keeps a fit for later queries under a checksum of its train rows, so
+    changed data is never served an old one. ``save`` and ``PipelineModel.load`` store it.
     """
-    key = (spark.sparkContext.applicationId, folder)
-    if reuse and key in _FITTED:
-        return _FITTED[key]
-    frame = materialized_frame(spark, folder)
-    train = _with_label(_train(frame))
-    # Spread the training rows over every core: the fits are many passes over this
-    # frame, and a small frame read back from one or two files would run on one or two.
-    parallelism = spark.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < parallelism:
-        train = train.repartition(parallelism)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    n = train.count()
-    logistic = logistic_pipeline(n).fit(train)
-    forest = fit_forest(train)
-    fitted = FittedModels(frame, logistic, forest, n)
-    _FITTED[key] = fitted
-    return fitted
+    rows = F.xxhash64(*frame.columns)
+    state = _train(frame).agg(F.count("*"), F.bit_xor(rows), F.sum(rows.cast("decimal(38,0)"))).first()
+    key = (frame.sparkSession.sparkContext.applicationId, name, *state)
+    if key not in _FITTED:
+        train = training_rows(frame).persist(StorageLevel.MEMORY_AND_DISK)
+        _FITTED[key] = MODELS[name](train)
+        train.unpersist()
+    return _FITTED[key]
 
 
 def score_rows(model, frame: DataFrame, name: str) -> DataFrame:
@@ -483,8 +469,7 @@ def _held_out(frame: DataFrame) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Weights of the fitted logistic model on the standardised scale, plus the intercept."""
-    fitted = fit_models(spark, folder)
-    prep, lr = fitted.logistic.stages
+    prep, lr = fitted(materialized_frame(spark, folder), "logistic_regression").stages
     rows = [(f, float(w)) for f, w in zip(prep.features, lr.coefficients.toArray())]
     rows.append(("intercept", float(lr.intercept)))
     schema = T_.StructType(
@@ -493,59 +478,58 @@ def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def held_out_scores(frame: DataFrame, name: str) -> DataFrame:
+    """Scores of model ``name``, fitted on the train rows of ``frame``, for the other splits."""
+    return score_rows(fitted(frame, name), _held_out(frame), name)
+
+
 def logistic_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Logistic home-win probabilities and predictions for validation and test games."""
-    fitted = fit_models(spark, folder)
-    return score_rows(fitted.logistic, _held_out(fitted.frame), "logistic_regression").select(
-        "game_id", "split", "label", "score", "prediction"
-    )
+    return held_out_scores(materialized_frame(spark, folder), "logistic_regression").drop("model")
 
 
 def forest_model(spark: SparkSession, folder: str) -> DataFrame:
     """Random-forest home-win probabilities and predictions for validation and test games."""
-    fitted = fit_models(spark, folder)
-    return score_rows(fitted.forest, _held_out(fitted.frame), "random_forest").select(
-        "game_id", "split", "label", "score", "prediction"
-    )
+    return held_out_scores(materialized_frame(spark, folder), "random_forest").drop("model")
 
 
-def held_out_scores(fitted: FittedModels) -> DataFrame:
-    held = _held_out(fitted.frame)
-    return score_rows(fitted.logistic, held, "logistic_regression").unionByName(
-        score_rows(fitted.forest, held, "random_forest")
-    )
+def _all_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Both models' scores, written once: every metric reads them again."""
+    frame = materialized_frame(spark, folder)
+    logistic, forest = (held_out_scores(frame, name) for name in MODELS)
+    return stored(logistic.unionByName(forest), "model-scores")
 
 
-MODEL_ORDER = (("logistic_regression", 1), ("random_forest", 2))
+def evaluated(scored: DataFrame) -> DataFrame:
+    """Accuracy and AUC per model and split; the model with the best validation AUC is
+    selected, the earlier one in MODELS on a tie."""
+    metrics = accuracy(scored, ["model", "split"]).join(roc_auc(scored, ["model", "split"]), ["model", "split"])
+    per_model = metrics.where(F.col("split") == "validation").select("model", F.col("roc_auc").alias("validation_auc"))
+    position = F.array_position(F.array(*map(F.lit, MODELS)), F.col("model"))
+    chosen = pick_best(per_model.withColumn("position", position), "model", "position").select("model", "selected")
+    return metrics.join(chosen, "model").select("model", "split", "rows", "accuracy", "roc_auc", "selected")
 
 
 def train_select_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """Both models' accuracy and AUC on validation and test, with the selected one marked."""
-    fitted = fit_models(spark, folder)
-    scored = held_out_scores(fitted).cache()
-    metrics = accuracy(scored, ["model", "split"]).join(roc_auc(scored, ["model", "split"]), ["model", "split"])
-    order = spark.createDataFrame(list(MODEL_ORDER), "model string, position int")
-    per_model = metrics.where(F.col("split") == "validation").select("model", F.col("roc_auc").alias("validation_auc"))
-    chosen = pick_best(per_model.join(F.broadcast(order), "model"), "model", "position").select("model", "selected")
-    return metrics.join(chosen, "model").select("model", "split", "rows", "accuracy", "roc_auc", "selected")
+    return evaluated(_all_scores(spark, folder))
 
 
-def _selected_test_scores(spark: SparkSession, folder: str) -> DataFrame:
-    evaluated = train_select_evaluate(spark, folder)
-    winner = evaluated.where(F.col("selected")).select("model").distinct()
-    fitted = fit_models(spark, folder)
-    return held_out_scores(fitted).where(F.col("split") == "test").join(F.broadcast(winner), "model", "left_semi")
+def selected_test_scores(scored: DataFrame) -> DataFrame:
+    """Test scores of the selected model; its name, one row, is read before the plan is made."""
+    winner = evaluated(scored).where("selected").select("model").first()
+    return scored.where((F.col("split") == "test") & (F.col("model") == (winner["model"] if winner else None)))
 
 
 def selected_model_test_report(spark: SparkSession, folder: str) -> DataFrame:
     """Classification report of the selected model on the test seasons."""
-    scored = _selected_test_scores(spark, folder).withColumn("_all", F.lit(1))
-    return classification_report(scored, ["_all"]).drop("_all")
+    test = selected_test_scores(_all_scores(spark, folder)).withColumn("_all", F.lit(1))
+    return classification_report(test, ["_all"]).drop("_all")
 
 
 def selected_model_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     """ROC curve points of the selected model's test scores."""
-    return roc_curve(_selected_test_scores(spark, folder), ["model", "split"])
+    return roc_curve(selected_test_scores(_all_scores(spark, folder)), ["model", "split"])
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

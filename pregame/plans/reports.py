@@ -60,7 +60,7 @@ def league_season_summary_of(games_with_source: DataFrame) -> DataFrame:
 
 def league_season_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Season summary per league, to compare home advantage and scoring across leagues."""
-    current = current_feed_rows(read_snapshot(spark, folder), read_updates(spark, folder))
+    current = current_feed_rows(read_snapshot(spark, folder), read_updates(spark, folder), [*T.GAME_SOURCE_COLUMNS, "league"])
     return league_season_summary_of(T.build_games_with_source(current))
 
 
@@ -126,6 +126,19 @@ def rest_advantage_summary(spark: SparkSession, folder: str) -> DataFrame:
     return rest_advantage_summary_of(T.build_matchups(spark, folder))
 
 
+def season_rest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Games and home-win rate per season by the feed's own rest difference, beside the
+    same by the computed one. A missing difference is a group of its own."""
+    measures = [("sched", "sched_rest_diff"), ("calc", "calc_rest_diff")]
+    groups = F.array(*[F.struct(F.lit(name).alias("measure"), rest_band(c).alias("rest_group")) for name, c in measures])
+    rows = T.build_matchups(spark, folder).select("season", F.col("target_home_win").cast("double").alias("won"), F.inline(groups))
+    figures = []
+    for name, _ in measures:
+        own = F.col("measure") == name
+        figures += [F.count_if(own).alias(f"{name}_games_n"), F.avg(F.when(own, F.col("won"))).alias(f"{name}_home_win_rate")]
+    return rows.groupBy("season", "rest_group").agg(*figures)
+
+
 def spread_band_by_season_of(matchups: DataFrame) -> DataFrame:
     require_columns(matchups, ["spread_line"], "matchups")
     return (

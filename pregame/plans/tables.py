@@ -12,15 +12,17 @@ already partitioned by the game key, so it does not move again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pregame.functions import game_key, greater_flag, implied_probability, nan_to_null, parse_round, pick_by_flag
 from pregame.operators.columns import (
+    MissingColumnsError,
     derive_if_present,
     drop_duplicate_labels,
+    missing_columns,
     rename_synonyms,
     require_columns,
     select_optional,
@@ -35,7 +37,7 @@ from pregame.plans.feed_state import (
     implied_probability_sql,
     in_seasons,
 )
-from pregame.sources import read_snapshot, read_team_directory, read_updates
+from pregame.sources import SNAPSHOT, TEAM_DIRECTORY, UPDATES, read_snapshot, read_team_directory, read_updates
 
 # ---------------------------------------------------------------- column lists
 
@@ -57,6 +59,9 @@ SCHEDULE_OPTIONAL = (
     "wind",
 )
 
+# Feed columns that the games table is made from; free text stays unread.
+GAME_SOURCE_COLUMNS = (*SCHEDULE_REQUIRED, *SCHEDULE_OPTIONAL)
+
 GAMES_CORE = ("game_id", "season", "week", "gameday", "home_team", "away_team", "home_score", "away_score")
 GAMES_DERIVED = (
     "home_win",
@@ -132,6 +137,31 @@ SIDE_DIFFERENCES = (
 )
 
 
+# ---------------------------------------------------------------- required columns
+
+# Required columns per landed table; a team key may appear under any of its synonyms.
+REQUIRED_BY_TABLE: Mapping[str, Sequence[str]] = {
+    SNAPSHOT: SCHEDULE_REQUIRED,
+    UPDATES: SCHEDULE_REQUIRED,
+    TEAM_DIRECTORY: ("team_id",),
+}
+ALTERNATIVES_BY_TABLE: Mapping[str, Mapping[str, Sequence[str]]] = {
+    TEAM_DIRECTORY: {"team_id": TEAM_SYNONYMS["team_id"]},
+}
+
+
+def missing_by_table(frames: Mapping[str, DataFrame]) -> dict[str, list[str]]:
+    """The required columns that each of the landed tables lacks."""
+    return {t: missing_columns(df, REQUIRED_BY_TABLE[t], ALTERNATIVES_BY_TABLE.get(t)) for t, df in frames.items()}
+
+
+def validate_feeds(frames: Mapping[str, DataFrame]) -> None:
+    """Raise one error that names every table with missing columns, and all of those."""
+    faults = {table: columns for table, columns in missing_by_table(frames).items() if columns}
+    if faults:
+        raise MissingColumnsError(faults)
+
+
 # ---------------------------------------------------------------- teams
 
 
@@ -227,7 +257,8 @@ def build_games_of(current: DataFrame, seasons: Sequence[int] = DEFAULT_SEASONS)
 
 
 def build_games_from_feeds(snapshot: DataFrame, updates: DataFrame, seasons: Sequence[int] = DEFAULT_SEASONS) -> DataFrame:
-    return build_games_of(current_feed_rows(snapshot, updates), seasons)
+    validate_feeds({SNAPSHOT: snapshot, UPDATES: updates})
+    return build_games_of(current_feed_rows(snapshot, updates, GAME_SOURCE_COLUMNS), seasons)
 
 
 def build_games(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pregame.sources.feed import (
     read_updates,
     table_path,
 )
-from pregame.sources.sinks import register_views, replace_table, sql_query, write_parquet
+from pregame.sources.sinks import replace_table, write_parquet
 
 __all__ = [
     "SNAPSHOT",
@@ -22,9 +22,7 @@ __all__ = [
     "read_table",
     "read_team_directory",
     "read_updates",
-    "register_views",
     "replace_table",
-    "sql_query",
     "table_path",
     "write_parquet",
 ]

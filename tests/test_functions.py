@@ -15,8 +15,9 @@ def test_parse_round_reads_lenient_text(spark):
     assert got == [7, 7, 7, 7, None, None, None, 19]
 
 
-def test_parse_round_fails_on_fraction(spark):
-    df = spark.createDataFrame([("7.5",)], "w string")
+@pytest.mark.parametrize("text", ["7.5", "7.0000001", " 7.00000000000000000001 "])
+def test_parse_round_fails_on_fraction(spark, text):
+    df = spark.createDataFrame([(text,)], "w string")
     with pytest.raises(Exception, match="not a whole number"):
         df.select(parse_round("w")).collect()
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
-import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from pregame.operators.prep import FeaturePrep
-from pregame.plans.modelling import forest_pipeline, logistic_pipeline
+from pregame.plans import modelling
+from pregame.plans.modelling import MODEL_FEATURES, logistic_pipeline
 
 
 def _frame(spark, n=600, seed=11):
@@ -56,29 +56,63 @@ def test_logistic_matches_newton_optimum(spark):
     assert np.max(np.abs(got - exact) / np.maximum(1.0, np.abs(exact))) < 1e-3
 
 
-def test_held_out_rows_do_not_change_fitted_statistics(spark):
-    df = _frame(spark)
-    train = df.where(F.col("split") == "train")
-    a = FeaturePrep(["a", "d"]).fit(train)
-    b = FeaturePrep(["a", "d"]).fit(train.unionByName(df.where(F.col("split") == "test").limit(0)))
-    assert a.medians == b.medians and a.scaling == b.scaling
-    test_shifted = df.where(F.col("split") == "test").withColumn("a", F.col("a") + 100)
-    c = FeaturePrep(["a", "d"]).fit(train)
-    c.transform(test_shifted).count()
-    assert c.medians == a.medians
-
-
-def test_small_forest_beats_majority_on_learnable_data(spark):
-    df = _frame(spark, n=800)
-    train, test = df.where(F.col("split") == "train"), df.where(F.col("split") == "test")
-    model = forest_pipeline(["a", "b", "c", "d"], trees=20).fit(train)
-    scored = model.transform(test).select("target_home_win", F.col("probability"))
-    from pyspark.ml.functions import vector_to_array
-
-    acc = scored.select(
-        F.avg(((vector_to_array("probability")[1] >= 0.5).cast("int") == F.col("target_home_win")).cast("double"))
-    ).first()[0]
-    rate = train.agg(F.avg("label_d")).first()[0]
-    majority = test.agg(F.avg((F.col("target_home_win") == int(rate >= 0.5)).cast("double"))).first()[0]
-    assert acc >= majority - 0.02
-    assert 0 <= acc <= 1 and acc == pytest.approx(acc)
+def _model_frame(spark, n=600):
+    """A made-up modelling frame in which one feature decides most games."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(n):
+        values = [rng.gauss(0, 1) for _ in MODEL_FEATURES]
+        split = "train" if i < n * 0.6 else "validation" if i < n * 0.8 else "test"
+        rows.append((f"g{i}", split, int(values[0] + 0.3 * rng.gauss(0, 1) > 0), *values))
+    features = ", ".join(f"{c} double" for c in MODEL_FEATURES)
+    return spark.createDataFrame(rows, f"game_id string, split string, target_home_win int, {features}")
+
+
+def _scores(df):
+    return {r["game_id"]: r["score"] for r in df.collect()}
+
+
+def test_held_out_rows_do_not_change_the_fit(spark):
+    frame = _model_frame(spark)
+    shifted = frame.withColumn(MODEL_FEATURES[0], F.col(MODEL_FEATURES[0]) + F.when(F.col("split") == "train", 0).otherwise(50))
+    first, second = (logistic_pipeline(360).fit(modelling.training_rows(f)) for f in (frame, shifted))
+    assert first.stages[0].medians == second.stages[0].medians
+    assert first.stages[1].coefficients == second.stages[1].coefficients
+
+
+def test_forest_is_storable_repeatable_and_learns(spark, tmp_path):
+    frame = _model_frame(spark)
+    held = frame.where("split = 'test'")
+    forest = modelling.fit_forest(modelling.training_rows(frame), trees=20)
+    again = modelling.fit_forest(modelling.training_rows(frame.repartition(3)), trees=20)
+    scored = modelling.score_rows(forest, held, "forest")
+    forest.write().save(f"file://{tmp_path}/forest")
+    loaded = PipelineModel.load(f"file://{tmp_path}/forest")
+    assert _scores(scored) == _scores(modelling.score_rows(again, held, "forest"))
+    assert _scores(scored) == _scores(modelling.score_rows(loaded, held, "forest"))
+    right = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    majority = held.agg(F.avg(F.col("target_home_win").cast("double"))).first()[0]
+    assert right > max(majority, 1 - majority) + 0.15
+
+
+def test_selected_model_curve_and_report_use_its_test_scores(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(modelling, "_FITTED", {})
+    monkeypatch.setitem(modelling.MODELS, "random_forest", lambda train: modelling.fit_forest(train, trees=5))
+    table = modelling.train_select_evaluate(spark, sf0001).collect()
+    assert len(table) == 4 and len({r["model"] for r in table if r["selected"]}) == 1
+    winner = next(r for r in table if r["selected"] and r["split"] == "test")
+    name = {"logistic_regression": modelling.logistic_scores, "random_forest": modelling.forest_model}[winner["model"]]
+    test = name(spark, sf0001).where("split = 'test'")
+    curve = modelling.selected_model_roc_curve(spark, sf0001)
+    assert {r["model"] for r in curve.collect()} == {winner["model"]}
+    assert curve.count() == test.select("score").distinct().count() + 1
+    assert modelling.selected_model_test_report(spark, sf0001).count() > 0
+
+
+def test_changed_rows_get_a_new_fit(spark, monkeypatch):
+    monkeypatch.setattr(modelling, "_FITTED", {})
+    frame = _model_frame(spark)
+    first = modelling.fitted(frame, "logistic_regression")
+    assert modelling.fitted(frame, "logistic_regression") is first
+    flipped = frame.withColumn("target_home_win", 1 - F.col("target_home_win"))
+    assert modelling.fitted(flipped, "logistic_regression") is not first

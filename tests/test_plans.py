@@ -18,5 +18,8 @@ def test_history_uses_one_exchange_on_team_and_no_python(spark, sf001):
 
 
 def test_summary_scans_only_needed_columns(spark, sf001):
-    plan = _plan(reports.season_summary(spark, sf001))
-    assert "notes" not in plan.split("ReadSchema")[1].split("\n")[0] or "notes" not in plan
+    plan = reports.season_summary(spark, sf001)._jdf.queryExecution().sparkPlan()
+    scans = plan.collectLeaves()
+    names = {c.split("#")[0] for i in range(scans.size()) for c in scans.apply(i).output().mkString(" ").split()}
+    assert {"home_score", "season"} <= names
+    assert not names & {"notes", "stadium", "gametime"}

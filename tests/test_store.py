@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pregame.operators.columns import MissingColumnsError
-from pregame.plans import checks, store
+from pregame.plans import store
 from pregame.plans import tables as T
 
 
@@ -33,8 +33,12 @@ def test_export_counts_per_season(spark, sf0001):
 def test_missing_columns_named_before_writing(spark, sf0001):
     snap = spark.read.parquet(f"{sf0001}/schedule_snapshot.parquet").drop("week", "home_score")
     with pytest.raises(MissingColumnsError) as err:
-        checks.validate_feeds({"schedule_snapshot": snap})
-    assert err.value.table_name == "schedule_snapshot" and err.value.missing == ["week", "home_score"]
+        T.validate_feeds({"schedule_snapshot": snap, "schedule_updates": snap.drop("season"), "team_directory": snap})
+    assert err.value.missing == {
+        "schedule_snapshot": ["week", "home_score"],
+        "schedule_updates": ["season", "week", "home_score"],
+        "team_directory": ["team_id"],
+    }
 
 
 def test_team_key_synonyms(spark):
