@@ -24,7 +24,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pregame.llm.common import stored, table, word_count
+from pregame.llm.common import table, word_count
+from pregame.session import stored
 
 #: Words this close to none or all of a document are none or all; only rounding errors lie between.
 NEAR = 1e-6
