@@ -1,19 +1,18 @@
 """Per-column medians over a wide DataFrame, exact or approximate.
 
-The exact median never gathers a column into one task. Pass one counts each column's
-non-null values and brackets the median with two approximate quantiles just below and
-above one half. Pass two counts the values under the bracket and aggregates only the
-values inside it, whose number is a small fraction of the column (about ``4 / accuracy``
-of it); a per-column window over those few distinct values finds the exact middle
-value(s). If a bracket ever misses the middle (possible only for tiny columns), that
-column is recomputed with an unbounded bracket.
+The exact median never gathers a column into one task, and reads the data twice. Pass one
+counts each column's non-null values and brackets the median between two approximate
+quantiles just below and above one half. Pass two counts the distinct values inside the
+bracket, a small fraction of the column (about ``4 / accuracy`` of it); all values below it
+collapse into one count. A window over those few values finds the exact middle. If a bracket
+ever misses it, the column is read again without one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 
@@ -36,54 +35,46 @@ def approx_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10000)
     )
 
 
-def _middle(long: DataFrame, stats: DataFrame) -> DataFrame:
-    """Exact median per feature given (feature, n, lo, hi) brackets (NULL bounds mean open)."""
-    tagged = long.join(F.broadcast(stats), "feature")
-    above_lo = F.col("lo").isNull() | (F.col("value") >= F.col("lo"))
-    below_hi = F.col("hi").isNull() | (F.col("value") <= F.col("hi"))
-    under = (
-        tagged.where(~above_lo)
-        .groupBy("feature")
-        .agg(F.count(F.lit(1)).alias("under"))
-    )
-    inside = tagged.where(above_lo & below_hi).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    w = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = (
-        inside.join(F.broadcast(stats.select("feature", "n")), "feature")
-        .join(F.broadcast(under), "feature", "left")
-        .withColumn("end", F.coalesce(F.col("under"), F.lit(0)) + F.sum("cnt").over(w))
-        .withColumn("start", F.col("end") - F.col("cnt"))
-    )
-    k1 = F.floor((F.col("n") - 1) / 2)
-    k2 = F.floor(F.col("n") / 2)
-    return placed.groupBy("feature").agg(
-        F.first("n").alias("non_null"),
-        F.max(F.when(_holds_rank(k1), F.col("value"))).alias("v1"),
-        F.max(F.when(_holds_rank(k2), F.col("value"))).alias("v2"),
-    )
+def _middle(df: DataFrame, brackets: dict[str, tuple[int, float, float]]) -> list[Row]:
+    """(feature, non_null, v1, v2): the two middle values of each column, given its non-null
+    count and a bracket; a value is null where the bracket does not hold it."""
+
+    def inside(c: str, low: float, high: float) -> Column:
+        value = F.col(c).cast("double")
+        kept = F.when(value < low, float("-inf")).when(value <= high, value)
+        return F.struct(F.lit(c).alias("feature"), kept.alias("value"))
 
+    values = F.filter(F.array(*[inside(c, low, high) for c, (_, low, high) in brackets.items()]), lambda v: v["value"].isNotNull())
+    counts = df.select(F.inline(values)).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("copies"))
+    total = F.create_map(*[F.lit(x) for c, (n, _, _) in brackets.items() for x in (c, n)])
+    up_to_here = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counts.withColumn("end", F.sum("copies").over(up_to_here)).withColumn("n", total[F.col("feature")])
 
-def _holds_rank(k: F.Column) -> F.Column:
-    """The distinct value whose run of copies covers 0-based rank ``k``."""
-    return (F.col("start") <= k) & (k < F.col("end"))
+    def holding(rank: Column) -> Column:
+        """The value whose run of copies covers the 0-based ``rank``."""
+        covers = (F.col("end") - F.col("copies") <= rank) & (rank < F.col("end"))
+        return F.max(F.when(covers, F.col("value")))
+
+    middle = (F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2))
+    found = placed.groupBy("feature").agg(F.first("n").alias("non_null"), *[holding(k).alias(f"v{i}") for i, k in enumerate(middle, 1)])
+    return found.collect()
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:
     """(feature, non_null, median) with the exact median; an even count averages the two
-    middle values (1, 2, 3, 4 give 2.5). Columns without values are absent."""
-    long = long_values(df, columns)
-    eps = 2.0 / accuracy
-    stats = long.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("q"),
-    )
-    stats = stats.select("feature", "n", F.col("q")[0].alias("lo"), F.col("q")[1].alias("hi")).cache()
-    mids = _middle(long, stats).cache()
-    found = mids.where(F.col("v1").isNotNull() & F.col("v2").isNotNull())
-    missed = [r["feature"] for r in mids.where(F.col("v1").isNull() | F.col("v2").isNull()).select("feature").collect()]
+    middle values (1, 2, 3, 4 give 2.5). Columns without values are absent.
+
+    The result has one row per column, so it is made from rows that the passes return.
+    """
+    around = [0.5 - 2.0 / accuracy, 0.5 + 2.0 / accuracy]
+    first = df.agg(
+        *[F.struct(F.count(c), F.percentile_approx(F.col(c).cast("double"), around, accuracy)).alias(c) for c in columns]
+    ).first()
+    brackets = {c: (n, *bounds) for c, (n, bounds) in first.asDict().items() if n}
+    found = _middle(df, brackets) if brackets else []
+    missed = {r["feature"] for r in found if r["v1"] in (None, float("-inf")) or r["v2"] is None}
     if missed:
-        open_stats = stats.where(F.col("feature").isin(missed)).select(
-            "feature", "n", F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi")
-        )
-        found = found.unionByName(_middle(long.where(F.col("feature").isin(missed)), open_stats))
-    return found.select("feature", "non_null", ((F.col("v1") + F.col("v2")) / 2.0).alias("median"))
+        found = [r for r in found if r["feature"] not in missed]
+        found += _middle(df, {c: (brackets[c][0], float("-inf"), float("nan")) for c in missed})
+    rows = [(r["feature"], r["non_null"], (r["v1"] + r["v2"]) / 2.0) for r in found]
+    return df.sparkSession.createDataFrame(rows, "feature string, non_null bigint, median double")

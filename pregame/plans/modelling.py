@@ -12,8 +12,9 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T_
@@ -96,8 +97,8 @@ LABEL = "target_home_win"
 # a random forest of 600 trees, depth 10, at least 3 rows per leaf, 6 features tried
 # per split, seed 42.
 LOGISTIC_C = 1.0
-LOGISTIC_MAX_ITER = 3000
-LOGISTIC_TOL = 1e-10
+LOGISTIC_MAX_STEPS = 50
+LOGISTIC_TOL = 1e-8
 FOREST_TREES = 600
 FOREST_DEPTH = 10
 FOREST_MIN_LEAF = 3
@@ -371,24 +372,34 @@ def fit_forest(train: DataFrame, features: Sequence[str] = MODEL_FEATURES, trees
     return PipelineModel([prep, *forests, MeanProbability(grown)])
 
 
-def logistic_pipeline(train_rows: int, features: Sequence[str] = MODEL_FEATURES) -> Pipeline:
-    """Median fill, standardise, then L2 logistic regression.
+def fit_logistic(train: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> PipelineModel:
+    """Median fill, standardise, then L2 logistic regression by Newton's method.
 
-    MLlib minimises mean log loss + regParam/2 * |w|^2, so regParam = 1 / (C * n) gives
-    the same optimum as half |w|^2 + C * summed log loss. Features are standardised by
-    the first stage, so MLlib's own standardisation is off.
+    Each Newton step is a weighted least-squares fit, which MLlib solves in one pass by
+    normal equations. So about eight steps reach the optimum, where gradient methods need
+    hundreds of passes: the difference features are exact combinations of others.
+    The pipeline's middle stage holds the weights and adds ``log_odds``.
     """
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol="label_d",
-        regParam=1.0 / (LOGISTIC_C * max(train_rows, 1)),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=LOGISTIC_MAX_ITER,
-        tol=LOGISTIC_TOL,
-    )
-    return Pipeline(stages=[FeaturePrep(features, scale=True), lr])
+    prep = FeaturePrep(features, scale=True).fit(train)
+    rows = prep.transform(train).select("features", "label_d").persist(StorageLevel.MEMORY_AND_DISK)
+    least_squares = LinearRegression(labelCol="aim", weightCol="weight", predictionCol="log_odds", solver="normal", standardization=False)
+    scored, weights = rows.withColumn("log_odds", F.lit(0.0)), None
+    for _ in range(LOGISTIC_MAX_STEPS):
+        odds = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), F.col("log_odds")))
+        p = 1 / (1 + F.exp(-odds))
+        step = scored.select("features", (p * (1 - p)).alias("weight"), (odds + (F.col("label_d") - p) / (p * (1 - p))).alias("aim"))
+        total, mean, square = step.agg(
+            F.sum("weight"), F.sum(F.expr("weight * aim")) / F.sum("weight"), F.sum(F.expr("weight * aim * aim")) / F.sum("weight")
+        ).first()
+        # MLlib divides the squared errors by the total weight and the penalty by the aim's deviation.
+        penalty = max(square - mean * mean, 0.0) ** 0.5 / (LOGISTIC_C * total)
+        line = least_squares.copy({least_squares.regParam: penalty}).fit(step)
+        before, weights = weights, [*line.coefficients, line.intercept]
+        if before and max(abs(a - b) for a, b in zip(before, weights, strict=True)) < LOGISTIC_TOL:
+            break
+        scored = line.transform(rows)
+    rows.unpersist()
+    return PipelineModel([prep, line, SQLTransformer(statement="SELECT *, 1 / (1 + exp(-log_odds)) AS p_home FROM __THIS__")])
 
 
 def forest_pipeline(features: Sequence[str] = MODEL_FEATURES, trees: int = FOREST_TREES, seed: int = FOREST_SEED) -> Pipeline:
@@ -425,10 +436,6 @@ def training_rows(frame: DataFrame) -> DataFrame:
     return train.repartition(parts, "game_id").sortWithinPartitions("game_id")
 
 
-def fit_logistic(train: DataFrame) -> PipelineModel:
-    return logistic_pipeline(train.count()).fit(train)
-
-
 MODELS = {"logistic_regression": fit_logistic, "random_forest": fit_forest}
 _FITTED: dict[tuple, PipelineModel] = {}
 
@@ -452,7 +459,7 @@ def fitted(frame: DataFrame, name: str) -> PipelineModel:
 def score_rows(model, frame: DataFrame, name: str) -> DataFrame:
     """Positive-class probability and 0.5-threshold prediction (inclusive) per game."""
     out = model.transform(_with_label(frame))
-    score = F.col("p_home") if "p_home" in out.columns else vector_to_array("probability")[1]
+    score = F.col("p_home")
     return out.select(
         "game_id",
         F.lit(name).alias("model"),
@@ -469,7 +476,7 @@ def _held_out(frame: DataFrame) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Weights of the fitted logistic model on the standardised scale, plus the intercept."""
-    prep, lr = fitted(materialized_frame(spark, folder), "logistic_regression").stages
+    prep, lr, _ = fitted(materialized_frame(spark, folder), "logistic_regression").stages
     rows = [(f, float(w)) for f, w in zip(prep.features, lr.coefficients.toArray())]
     rows.append(("intercept", float(lr.intercept)))
     schema = T_.StructType(

@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from pregame.plans import modelling
-from pregame.plans.modelling import MODEL_FEATURES, logistic_pipeline
+from pregame.plans.modelling import MODEL_FEATURES, fit_logistic
 
 
 def _frame(spark, n=600, seed=11):
@@ -44,16 +44,14 @@ def _newton(X, y):
 def test_logistic_matches_newton_optimum(spark):
     df = _frame(spark)
     train = df.where(F.col("split") == "train")
-    n = train.count()
-    model = logistic_pipeline(n, ["a", "b", "c", "d", "e"]).fit(train)
-    prep, lr = model.stages
+    prep, lr, _ = fit_logistic(train, ["a", "b", "c", "d", "e"]).stages
     assert prep.features == ["a", "b", "c", "d"]  # e has no train value and is dropped
     rows = prep.transform(train).select("features", "label_d").collect()
     X = np.array([r[0].toArray() for r in rows])
     y = np.array([r[1] for r in rows])
     exact = _newton(X, y)
     got = np.append(lr.coefficients.toArray(), lr.intercept)
-    assert np.max(np.abs(got - exact) / np.maximum(1.0, np.abs(exact))) < 1e-3
+    assert np.max(np.abs(got - exact) / np.maximum(1.0, np.abs(exact))) < 1e-6
 
 
 def _model_frame(spark, n=600):
@@ -75,7 +73,7 @@ def _scores(df):
 def test_held_out_rows_do_not_change_the_fit(spark):
     frame = _model_frame(spark)
     shifted = frame.withColumn(MODEL_FEATURES[0], F.col(MODEL_FEATURES[0]) + F.when(F.col("split") == "train", 0).otherwise(50))
-    first, second = (logistic_pipeline(360).fit(modelling.training_rows(f)) for f in (frame, shifted))
+    first, second = (fit_logistic(modelling.training_rows(f)) for f in (frame, shifted))
     assert first.stages[0].medians == second.stages[0].medians
     assert first.stages[1].coefficients == second.stages[1].coefficients
 
