@@ -421,7 +421,7 @@ def forest_pipeline(features: Sequence[str] = MODEL_FEATURES, trees: int = FORES
     return Pipeline(stages=[FeaturePrep(features, scale=False), rf])
 
 
-def _with_label(frame: DataFrame) -> DataFrame:
+def with_label(frame: DataFrame) -> DataFrame:
     return frame.withColumn("label_d", F.col(LABEL).cast("double"))
 
 
@@ -431,7 +431,7 @@ def training_rows(frame: DataFrame) -> DataFrame:
     MLlib draws its samples partition by partition, so a fit must not depend on how many
     cores or files there are.
     """
-    train = _with_label(_train(frame))
+    train = with_label(_train(frame))
     parts = 8 + train.count() // TRAIN_ROWS_PER_PARTITION
     return train.repartition(parts, "game_id").sortWithinPartitions("game_id")
 
@@ -458,7 +458,7 @@ def fitted(frame: DataFrame, name: str) -> PipelineModel:
 
 def score_rows(model, frame: DataFrame, name: str) -> DataFrame:
     """Positive-class probability and 0.5-threshold prediction (inclusive) per game."""
-    out = model.transform(_with_label(frame))
+    out = model.transform(with_label(frame))
     score = F.col("p_home")
     return out.select(
         "game_id",
@@ -470,7 +470,7 @@ def score_rows(model, frame: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _held_out(frame: DataFrame) -> DataFrame:
+def held_out(frame: DataFrame) -> DataFrame:
     return frame.where(F.col("split").isin("validation", "test"))
 
 
@@ -487,7 +487,7 @@ def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 def held_out_scores(frame: DataFrame, name: str) -> DataFrame:
     """Scores of model ``name``, fitted on the train rows of ``frame``, for the other splits."""
-    return score_rows(fitted(frame, name), _held_out(frame), name)
+    return score_rows(fitted(frame, name), held_out(frame), name)
 
 
 def logistic_scores(spark: SparkSession, folder: str) -> DataFrame:

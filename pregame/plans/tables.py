@@ -199,15 +199,16 @@ def build_teams(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- games
 
 
-def qualifying_games(current: DataFrame, seasons: Sequence[int] = DEFAULT_SEASONS, game_type: str = "REG") -> DataFrame:
-    """Current feed rows that make a game: in scope, of the given type, completed and
-    with a readable week; each gets its ``game_id``. Keys are not yet unique here."""
+def qualifying_games(
+    current: DataFrame, seasons: Sequence[int] = DEFAULT_SEASONS, game_type: str = "REG", completed: bool = True
+) -> DataFrame:
+    """Current feed rows that make a game: in scope, of the given type, completed (or, if
+    asked for, still to be played) and with a readable week; each gets its ``game_id``.
+    Keys are not yet unique here."""
     require_columns(current, SCHEDULE_REQUIRED, "schedule feed")
+    has_result = F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
     rows = current.where(
-        in_seasons("season", seasons)
-        & (F.col("game_type") == game_type)
-        & F.col("home_score").isNotNull()
-        & F.col("away_score").isNotNull()
+        in_seasons("season", seasons) & (F.col("game_type") == game_type) & (has_result if completed else ~has_result)
     )
     rows = rows.withColumn("week", parse_round("week")).where(F.col("week").isNotNull())
     rows = rows.withColumn("gameday", F.to_date("gameday"))
@@ -331,6 +332,16 @@ def build_team_games(spark: SparkSession, folder: str) -> DataFrame:
     return build_team_games_of(build_games(spark, folder))
 
 
+def season_form_of(games: DataFrame) -> DataFrame:
+    """Two rows per game with each side's form from earlier games of the same season."""
+    return point_in_time_history(unpivot_sides(games), entity=("team_id", "season")).select(*TEAM_GAMES_COLUMNS)
+
+
+def team_form_by_season_reset(spark: SparkSession, folder: str) -> DataFrame:
+    """Team-game rows whose history starts anew each season."""
+    return season_form_of(build_games(spark, folder))
+
+
 # ---------------------------------------------------------------- matchups
 
 
@@ -484,6 +495,7 @@ matchups AS (
 
 BUILD_GAMES_SQL = f"WITH {GAMES_SQL}\nSELECT * FROM games"
 BUILD_TEAM_GAMES_SQL = f"WITH {TEAM_GAMES_SQL}\nSELECT * EXCLUDE (previous_gameday) FROM team_games"
+TEAM_FORM_BY_SEASON_RESET_SQL = BUILD_TEAM_GAMES_SQL.replace("PARTITION BY team_id ORDER", "PARTITION BY team_id, season ORDER")
 TEAM_PRIOR_TOTALS_SQL = f"WITH {TEAM_GAMES_SQL}\nSELECT {', '.join(PRIOR_TOTALS_COLUMNS)} FROM team_games"
 TEAM_LAST3_FORM_SQL = f"WITH {TEAM_GAMES_SQL}\nSELECT {', '.join(LAST3_COLUMNS)} FROM team_games"
 TEAM_REST_DAYS_SQL = f"WITH {TEAM_GAMES_SQL}\nSELECT {', '.join(REST_COLUMNS)} FROM team_games"
