@@ -376,8 +376,8 @@ def fit_logistic(train: DataFrame, features: Sequence[str] = MODEL_FEATURES) ->
     """Median fill, standardise, then L2 logistic regression by Newton's method.
 
     Each Newton step is a weighted least-squares fit, which MLlib solves in one pass by
-    normal equations. So about eight steps reach the optimum, where gradient methods need
-    hundreds of passes: the difference features are exact combinations of others.
+    normal equations. So a few steps reach the optimum, where gradient methods need hundreds
+    of passes: the difference features are exact combinations of others.
     The pipeline's middle stage holds the weights and adds ``log_odds``.
     """
     prep = FeaturePrep(features, scale=True).fit(train)
