@@ -28,7 +28,8 @@ from pregame.llm.mincut import labels
 #: Elements whose text is never shown as text.
 HIDDEN = "script|style|title|textarea|noscript|template|iframe|svg|select|button|object|canvas|datalist"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>"""
+    rf"|<({HIDDEN})(?=[\s/>]).*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)(?:>|\Z)""",
     re.IGNORECASE | re.DOTALL,
 )

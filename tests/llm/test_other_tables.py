@@ -74,6 +74,13 @@ def test_page_text(spark):
     assert [r.t == "" for r in found][:2] == [True, True] and found[2].t == found[3].t != ""
 
 
+def test_custom_and_self_closed_elements_hide_nothing():
+    judge = pages.Classifier({})
+    for before in ("<svg-icon></svg-icon>", "<button-group></button-group>", "<svg width='1' />", "<svg/>"):
+        assert pages.main_text(f"{before}<article>Text</article>", judge) == "Text", before
+    assert pages.main_text("<article>Text<svg a='/'><text>Drawn</text></svg></article>", judge) == "Text"
+
+
 def test_url_rules_and_templates(spark):
     rules = [urls.Rule("allow", "org", "/"), urls.Rule("block", "a.org", "/ads/"), urls.Rule("allow", "a.org", "/ads/ok")]
     rows = [(i, f"http://w.a.org/{'ads' if i % 2 else 'news'}/{i}") for i in range(200)]
