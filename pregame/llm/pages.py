@@ -6,6 +6,10 @@ the log-odds of a naive Bayes classifier on the block's length, links and ending
 next to each other, and successive blocks of one element, pay for different labels, the more
 the closer they are in the document tree. The cheapest labelling is the minimum cut.
 
+Words in a class, id or role are less certain than elements: "sidebar" may name a menu or the
+frame around an article and its menu. An article below such a word is content if the page has
+no longer one elsewhere, and if the words leave nothing of a page, its text outvotes them.
+
 The classifier learns from blocks that the markup tells about, on a bounded sample of pages.
 """
 
@@ -50,16 +54,23 @@ OTHER_WORDS = set(
 
 #: Cost of labelling a block against its markup, and of different labels for neighbours.
 MARKUP_COST, NEIGHBOUR_COST = 8.0, 1.5
+#: Cost of taking a block for content against a word, on a page that the words would empty.
+WORD_COST = 1.0
 #: Pseudo-counts (boilerplate, content) of the classifier, for features that the sample lacks.
 PRIOR = {"links:2": (4, 1), "links:0": (1, 2), "length:0": (3, 1), "length:1": (2, 1), "length:4": (1, 4), "length:5": (1, 4)}
 
 
 @dataclass
 class Block:
-    """Text between two block boundaries and where it stands in the document tree."""
+    """Text between two block boundaries and where it stands in the document tree.
+
+    ``named`` is the number of the innermost element around it that only a word marks as
+    boilerplate, or 0 if there is none or an element decides.
+    """
 
     path: tuple[int, ...]
     marked: bool | None
+    named: int
     heading: bool
     parts: list[str] = field(default_factory=list)
     linked: int = 0
@@ -78,15 +89,15 @@ class Block:
 def blocks(page: str) -> list[Block]:
     """The non-empty text blocks of a page, in order."""
     found: list[Block] = []
-    open_elements: list[tuple[str, int, bool | None]] = []
+    open_elements: list[tuple[str, int, bool | None, int]] = []
     number, links, at, block = 0, 0, 0, None
 
     def add(text: str) -> None:
         nonlocal block
         if text:
             if block is None:
-                marked = open_elements[-1][2] if open_elements else None
-                block = Block(tuple(n for _, n, _ in open_elements), marked, heading)
+                marked, named = open_elements[-1][2:] if open_elements else (None, 0)
+                block = Block(tuple(e[1] for e in open_elements), marked, named, heading)
                 found.append(block)
             text = html.unescape(text)
             block.parts.append(text)
@@ -115,16 +126,34 @@ def blocks(page: str) -> list[Block]:
             elif not (token[4] or token[7] or "").endswith("/"):
                 number += 1
                 words = {w for m in NAMES.findall(token[4] or token[7] or "") for w in re.split(r"[^a-z]+", "".join(m).lower())}
-                above = open_elements[-1][2] if open_elements else None
-                # An article's own header holds its title.
-                other = (tag in OTHER_ELEMENTS and not (tag == "header" and above)) or not words.isdisjoint(OTHER_WORDS)
-                # What stands inside a menu or an advert stays boilerplate, whatever its elements are called.
-                marked = False if other or above is False else True if tag in CONTENT_ELEMENTS else above
-                open_elements.append((tag, number, marked))
+                above, named = open_elements[-1][2:] if open_elements else (None, 0)
+                if above is False and not named:
+                    # What stands inside a menu or an advert stays boilerplate, whatever its elements are called.
+                    marked = False
+                elif tag in OTHER_ELEMENTS and tag != "form" and not (tag == "header" and above):
+                    # An article's own header holds its title.
+                    marked, named = False, 0
+                elif tag == "main":
+                    marked, named = True, 0
+                elif tag == "form" or not words.isdisjoint(OTHER_WORDS):
+                    # Some sites put whole pages into one form.
+                    marked, named = False, number
+                else:
+                    marked = True if tag in CONTENT_ELEMENTS else above
+                open_elements.append((tag, number, marked, named))
     add(page[at:])
     for one in found:
         one.text = " ".join("".join(one.parts).split())
-    return [one for one in found if one.text]
+    found = [one for one in found if one.text]
+    sizes: Counter[int] = Counter()
+    for one in found:
+        if one.marked:
+            sizes[one.named] += len(one.text)
+    for one in found:
+        # Shorter articles below a word are teasers of other pages.
+        if one.marked and one.named and sizes[one.named] < max(sizes.values()):
+            one.marked = False
+    return found
 
 
 def _edges(page: list[Block]) -> Iterator[tuple[int, int, float]]:
@@ -150,16 +179,20 @@ class Classifier:
             n, prior, total = counts.get(feature, (0, 0)), PRIOR.get(feature, (1, 1)), totals.get(feature.split(":")[0], (0, 0))
             self.odds[feature] = math.log((n[1] + prior[1]) / (total[1] + 6)) - math.log((n[0] + prior[0]) / (total[0] + 6))
 
-    def cost(self, block: Block) -> float:
-        if block.marked is not None:
+    def cost(self, block: Block, doubt_words: bool = False) -> float:
+        doubted = doubt_words and block.named > 0
+        if block.marked is not None and not doubted:
             return MARKUP_COST if block.marked else -MARKUP_COST
-        return max(-3.0, min(3.0, sum(self.odds.get(f, 0.0) for f in block.features())))
+        return max(-3.0, min(3.0, sum(self.odds.get(f, 0.0) for f in block.features()))) - WORD_COST * doubted
 
 
 def main_text(page: str | None, classifier: Classifier) -> str:
     """The content blocks of a page, one a line; empty for null or a page without any."""
     found = blocks(page or "")
-    kept = labels([classifier.cost(b) for b in found], list(_edges(found)))
+    edges = list(_edges(found))
+    kept = labels([classifier.cost(b) for b in found], edges)
+    if not any(kept) and any(b.named for b in found):
+        kept = labels([classifier.cost(b, doubt_words=True) for b in found], edges)
     return "\n".join(b.text for b, keep in zip(found, kept, strict=True) if keep)
 
 

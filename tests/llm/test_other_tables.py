@@ -81,6 +81,22 @@ def test_custom_and_self_closed_elements_hide_nothing():
     assert pages.main_text("<article>Text<svg a='/'><text>Drawn</text></svg></article>", judge) == "Text"
 
 
+def test_words_around_an_article_do_not_hide_it():
+    # Made-up pages.
+    judge, story = pages.Classifier({}), "<article><h1>Title</h1><p>Text.</p></article>"
+    for page in (
+        f"<div class='content-sidebar-wrap'><main>{story}</main><div class=sidebar><p>Other</div></div>",
+        f"<div class='has-banner'><div id=share-frame>{story}</div></div><footer>Us</footer>",
+        f"<form id=form1><nav>Menu</nav>{story}</form>",
+        f"<main class='with-sidebar'>{story}</main>",
+        f"{story}<div class=related><article><p>See.</p></article></div><div id=comments><article class=comment>{'A long comment. ' * 9}</article></div>",
+        f"<nav><div class=sidebar><article>{'A menu of stories. ' * 9}</article></div></nav>{story}",
+    ):
+        assert pages.main_text(page, judge) == "Title\nText.", page
+    prose = "A long sentence of plain text, with a comma and an end. " * 5
+    assert pages.main_text(f"<div class='sidebar-frame'><div><p>{prose}</p></div></div>", judge) == prose.strip()
+
+
 def test_url_rules_and_templates(spark):
     rules = [urls.Rule("allow", "org", "/"), urls.Rule("block", "a.org", "/ads/"), urls.Rule("allow", "a.org", "/ads/ok")]
     rows = [(i, f"http://w.a.org/{'ads' if i % 2 else 'news'}/{i}") for i in range(200)]
