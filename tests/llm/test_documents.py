@@ -173,3 +173,22 @@ def test_license_notices(spark, odd_documents):
     for name, wording in licenses.NOTICES:
         assert name in {n.license for n in licenses.notices_in(f"Before it. {wording}. After it.")}, wording
     assert licenses.licensed(odd_documents).count() == 0
+
+
+def test_whole_license_texts_and_spdx_lines(spark):
+    # Made-up documents around usual notices.
+    for name, text in licenses.TEXTS:
+        before = f"{name} License\n\nCopyright (c) 2020, Some One\n\n"
+        found = licenses.notices_in(f"{before}{text.upper()}.\n\nThe next part.")
+        assert [(n.license, n.start, n.n_chars) for n in found] == [(name, len(before), len(text))]
+    numbered = dict(licenses.TEXTS)["BSD-3-Clause"].replace("redistributions", "\n * 1. redistributions").replace("neither", "\n * 3. neither")
+    named = {
+        "SPDX-License-Identifier: MIT": "MIT",
+        "# SPDX-License-Identifier: Apache-2.0 OR EPL-2.0\nimport os": "Apache-2.0 OR EPL-2.0",
+        "Licensed under the Apache License 2.0": "Apache-2.0",
+        "Licensed under the GNU General Public License v3.": "GPL-3.0",
+        numbered: "BSD-3-Clause",
+    }
+    rows = spark.createDataFrame(list(enumerate(named)), "doc_id long, text string")
+    assert [r.license for r in licenses.licensed(rows).orderBy("doc_id").collect()] == list(named.values())
+    assert licenses.notices_in("Licensed under the MIT umbrella, with a license to use the Apache License 2.") == []
