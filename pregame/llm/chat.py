@@ -63,6 +63,11 @@ def final_messages(events: DataFrame) -> DataFrame:
     )
 
 
+def as_events(messages: DataFrame) -> DataFrame:
+    """A log that opens each of ``messages`` (conv_id, turn, role, text) once."""
+    return messages.select("conv_id", F.lit(0).alias("seq"), "turn", F.lit("message").alias("kind"), "role", "text")
+
+
 def rendered(messages: DataFrame, learn: Sequence[str] = ("assistant",)) -> DataFrame:
     """(conv_id, segments) of ``messages`` (conv_id, turn, role, text), one row a conversation.
 
@@ -107,12 +112,14 @@ def read_turns(text: Column) -> Column:
 
 
 def round_trip(conversations: DataFrame) -> DataFrame:
-    """Render ``conversations`` and describe what can be read back from the result.
+    """Render the final messages of ``conversations`` and describe what can be read back from the result.
 
+    ``conversations`` is a log of events or, without a column ``kind``, a table of messages.
     Per conversation: the number of turns and a digest of their roles and texts, length and
     digest of what a model learns, and the length of the training text.
     """
-    text = rendered(conversations).select("conv_id", learned(F.col("segments")).alias("loss"), formatted(F.col("segments")).alias("formatted"))
+    events = conversations if "kind" in conversations.columns else as_events(conversations)
+    text = rendered(final_messages(events)).select("conv_id", learned(F.col("segments")).alias("loss"), formatted(F.col("segments")).alias("formatted"))
     turns = text.select("*", read_turns(F.col("formatted")).alias("turns"))
     whole = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return turns.select(

@@ -46,6 +46,14 @@ def test_events_fold_into_final_messages(spark):
     assert found == [(1, 0, "user", "hello"), (1, 1, "assistant", "Hi!"), (1, 1, "tool", "done"), (2, None, "user", "late")]
 
 
+def test_logs_are_folded_before_they_are_rendered(spark):
+    # A made-up log and the messages it ends with.
+    log = [(1, 0, 0, "message", "user", "helo"), (1, 1, 1, "message", "assistant", "I "), (1, 2, 1, "delta", None, "see"), (1, 3, 0, "edit", None, "hello")]
+    events = spark.createDataFrame(log, "conv_id long, seq long, turn long, kind string, role string, text string")
+    final = spark.createDataFrame([(1, 0, "user", "hello"), (1, 1, "assistant", "I see")], "conv_id long, turn long, role string, text string")
+    assert chat.round_trip(events).collect() == chat.round_trip(final).collect()
+
+
 def test_minimum_cut_equals_trying_all_labellings():
     rng = random.Random(7)
     for _ in range(300):
