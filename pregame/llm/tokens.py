@@ -142,48 +142,59 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
-def compress(ids: np.ndarray, last: np.ndarray, first_rule: int, rounds: int, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols and rules of a grammar for ``ids``; no rule crosses a document's ``last`` id.
+def compress(ids: np.ndarray, last: np.ndarray, first_rule: int, rules: np.ndarray, least: int, room: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Replace pairs that occur at least ``least`` times until none is left or there are ``room`` rules.
 
-    Each round replaces all pairs that occur at least ``least`` times, most frequent first
-    if the two-byte symbols run out, and overlapping ones from the left.
+    Returns the symbols, whether each is the ``last`` of its document, which no rule crosses,
+    and all rules. Each round replaces the pairs that are more frequent than those they overlap.
     """
-    rules = np.empty((0, 2), np.int64)
-    room = (1 << 16) - first_rule
-    for _ in range(rounds):
-        if len(ids) < 2 or room <= len(rules):
-            break
+    while len(ids) > 1 and len(rules) < room:
         pairs = ids[:-1].astype(np.int64) << 32 | ids[1:]
-        slots = (ids[:-1].astype(np.uint32) * np.uint32(2654435761) ^ ids[1:].astype(np.uint32) * np.uint32(2246822519)) >> np.uint32(14)
-        often = (np.bincount(slots, minlength=1 << 18) >= least)[slots] & ~last[:-1]
-        at = np.flatnonzero(often)
+        # Of a run of one symbol every second pair counts.
+        place = np.arange(len(pairs))
+        run = np.maximum.accumulate(np.where(np.diff(pairs, prepend=-1) != 0, place, 0))
+        slots = (ids[:-1].astype(np.uint32) * np.uint32(2654435761) ^ ids[1:].astype(np.uint32) * np.uint32(2246822519)) >> np.uint32(12)
+        free = ~last[:-1] & ((place - run) % 2 == 0)
+        at = np.flatnonzero(free & (np.bincount(slots[free], minlength=1 << 20) >= least)[slots])
         found, inverse, counts = np.unique(pairs[at], return_inverse=True, return_counts=True)
-        chosen = np.argsort(-counts, kind="stable")[: room - len(rules)]
-        chosen = np.sort(chosen[counts[chosen] >= least])
-        if not len(chosen):
+        often = counts >= least
+        if not often.any():
             break
+        rank = np.empty(len(found), np.int64)
+        rank[np.argsort(-counts, kind="stable")] = np.arange(len(found))
+        ranks = np.full(len(pairs) + 2, len(found))
+        ranks[at + 1] = np.where(often, rank, len(found))[inverse]
+        first = (ranks[at + 1] < ranks[at]) & (ranks[at + 1] < ranks[at + 2])
+        uses = np.bincount(inverse[first], minlength=len(found))
+        chosen = np.argsort(-uses, kind="stable")[: room - len(rules)]
+        chosen = np.sort(chosen[uses[chosen] >= least])
         symbol = np.full(len(found), -1, np.int64)
         symbol[chosen] = first_rule + len(rules) + np.arange(len(chosen))
-        new = symbol[inverse]
+        new = np.where(first, symbol[inverse], -1)
         at, new = at[new >= 0], new[new >= 0]
-        # Of a run of overlapping pairs every second one is replaced.
-        run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
-        free = (np.arange(len(at)) - run) % 2 == 0
-        at, new = at[free], new[free]
         ids, last, keep = ids.copy(), last.copy(), np.ones(len(ids), bool)
         ids[at], last[at], keep[at + 1] = new, last[at + 1], False
         ids, last = ids[keep], last[keep]
         rules = np.concatenate([rules, np.stack([found[chosen] >> 32, found[chosen] & 0xFFFFFFFF], 1)])
-    return ids, rules
+    return ids, last, rules
+
 
+def pack(doc_ids: list[int], documents: list[np.ndarray], first_rule: int, least: int | None = None) -> bytes:
+    """One shard's binary form.
 
-def pack(doc_ids: list[int], documents: list[np.ndarray], first_rule: int, rounds: int = 3, least: int = 24) -> bytes:
-    """One shard's binary form."""
+    By default a pair is replaced if that saves more than the rule's own twelve bytes. Once
+    the two-byte symbols run out, four-byte ones are used if the shard gets smaller with them.
+    """
     sizes = np.array([len(d) for d in documents], "<i8")
     ids = np.concatenate(documents).astype(np.int32)
     last = np.zeros(len(ids), bool)
     last[np.cumsum(sizes)[sizes > 0] - 1] = True
-    symbols, rules = compress(ids, last, first_rule, rounds, least)
+    narrow = (1 << 16) - first_rule
+    symbols, last, rules = compress(ids, last, first_rule, np.empty((0, 2), np.int64), least or 7, narrow)
+    if len(rules) >= narrow:
+        wide, _, more = compress(symbols, last, first_rule, rules, least or 4, (1 << 31) - first_rule)
+        if narrow < 0 or 4 * len(wide) + 12 * len(more) < 2 * len(symbols) + 12 * len(rules):
+            symbols, rules = wide, more
     lengths = np.ones(first_rule + len(rules), np.int64)
     for i, (a, b) in enumerate(rules.tolist(), first_rule):
         lengths[i] = lengths[a] + lengths[b]

@@ -134,6 +134,16 @@ def test_any_span_of_a_shard_decodes():
         assert (shard.ids(start, stop) == ids[start:stop]).all()
 
 
+def test_repeated_passages_become_few_symbols():
+    rng = np.random.default_rng(9)
+    passage = rng.integers(0, 70_000, 256).astype(np.int32)
+    documents = [np.concatenate([passage, rng.integers(0, 70_000, 3).astype(np.int32)]) for _ in range(40)]
+    for first_rule in (70_000, 1 << 16, 50_000):
+        own = [d % first_rule for d in documents]
+        shard = tokens.Shard(tokens.pack(list(range(40)), own, first_rule))
+        assert len(shard.symbols) <= 40 * 6 and all((shard.document(i) == d).all() for i, d in enumerate(own))
+
+
 def test_contained_items_equal_exact_search(spark, odd_documents, monkeypatch):
     rng = random.Random(6)
     items = [(i, _prose(rng, rng.choice([3, 6, 20, 60]))) for i in range(30)] + [(30, None), (31, ""), (32, "word"), (None, "word")]
