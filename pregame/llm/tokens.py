@@ -62,8 +62,10 @@ class WordIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.merged, self.letters = self.tokenizer.model.tokenize, _ByteLetters()
+        #: Texts with one of these, in any case, are tokenized whole: the tokenizer looks for them before anything else.
+        self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.reset()
-        self.by_word = self.encode_words(PROBE.encode()).tolist() == self.whole([PROBE])[0]
+        self.by_word = self.encode_words(PROBE.encode().lower()).tolist() == self.whole([PROBE])[0]
         self.reset()
 
     def reset(self) -> None:
@@ -110,7 +112,8 @@ class WordIds(dict):
         self.new.clear()
 
     def encode_words(self, text: bytes) -> np.ndarray:
-        words = text.lower().split()  # of A-Z only; the tokenizer lower-cases the rest alike
+        """Ids of the words of a text whose A-Z are lower-cased; the tokenizer lower-cases the rest alike."""
+        words = text.split()
         if len(self) > WORDS_KEPT:
             self.reset()
         rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
@@ -123,7 +126,10 @@ class WordIds(dict):
         return self.ids[np.arange(total) + np.repeat(starts - (ends - lengths), lengths)]
 
     def encode(self, text: bytes) -> np.ndarray:
-        return self.encode_words(text) if self.by_word else np.array(self.whole([text.decode("utf-8", "replace")])[0], np.int32)
+        lowered = text.lower()
+        if self.by_word and not any(t in lowered for t in self.added):
+            return self.encode_words(lowered)
+        return np.array(self.whole([text.decode("utf-8", "replace")])[0], np.int32)
 
 
 class _ByteLetters(dict):
@@ -146,39 +152,69 @@ def compress(ids: np.ndarray, last: np.ndarray, first_rule: int, rules: np.ndarr
     """Replace pairs that occur at least ``least`` times until none is left or there are ``room`` rules.
 
     Returns the symbols, whether each is the ``last`` of its document, which no rule crosses,
-    and all rules. Each round replaces the pairs that are more frequent than those they overlap.
+    and all rules. Each round replaces the pairs that are more frequent than those they
+    overlap. A pair that is too rare stays so, hence later rounds count only pairs that were
+    frequent before or have a new symbol.
     """
-    while len(ids) > 1 and len(rules) < room:
-        pairs = ids[:-1].astype(np.int64) << 32 | ids[1:]
+    live = np.flatnonzero(~last[:-1])
+    while len(live) and len(rules) < room:
+        pairs = ids[live].astype(np.int64) << 32 | ids[live + 1]
+        if len(live) > 1 << 16:  # a count of hashes leaves out most rare pairs
+            slots = (pairs * np.int64(-7046029254386353131)).view(np.uint64) >> np.uint64(44)
+            frequent = (np.bincount(slots.view(np.int64), minlength=1 << 20) >= least)[slots]
+            live, pairs = live[frequent], pairs[frequent]
         # Of a run of one symbol every second pair counts.
-        place = np.arange(len(pairs))
-        run = np.maximum.accumulate(np.where(np.diff(pairs, prepend=-1) != 0, place, 0))
-        slots = (ids[:-1].astype(np.uint32) * np.uint32(2654435761) ^ ids[1:].astype(np.uint32) * np.uint32(2246822519)) >> np.uint32(12)
-        free = ~last[:-1] & ((place - run) % 2 == 0)
-        at = np.flatnonzero(free & (np.bincount(slots[free], minlength=1 << 20) >= least)[slots])
-        found, inverse, counts = np.unique(pairs[at], return_inverse=True, return_counts=True)
+        same = (np.diff(pairs, prepend=-1) == 0) & (np.diff(live, prepend=-2) == 1)
+        if same.any():
+            place = np.arange(len(live))
+            odd = (place - np.maximum.accumulate(np.where(same, 0, place))) % 2 == 1
+            live, pairs = live[~odd], pairs[~odd]
+        at, group, counts, found = _grouped(live, pairs)
         often = counts >= least
         if not often.any():
             break
-        rank = np.empty(len(found), np.int64)
-        rank[np.argsort(-counts, kind="stable")] = np.arange(len(found))
-        ranks = np.full(len(pairs) + 2, len(found))
-        ranks[at + 1] = np.where(often, rank, len(found))[inverse]
-        first = (ranks[at + 1] < ranks[at]) & (ranks[at + 1] < ranks[at + 2])
-        uses = np.bincount(inverse[first], minlength=len(found))
+        rank = np.full(len(counts), len(counts), np.int32)
+        order = np.argsort(-counts, kind="stable")
+        rank[order] = np.where(often[order], np.arange(len(counts)), len(counts))
+        ranks = np.full(len(ids) + 2, len(counts), np.int32)
+        ranks[at + 1] = own = rank[group]
+        first = (own < ranks[at]) & (own < ranks[at + 2])
+        uses = np.bincount(group[first], minlength=len(counts))
         chosen = np.argsort(-uses, kind="stable")[: room - len(rules)]
         chosen = np.sort(chosen[uses[chosen] >= least])
-        symbol = np.full(len(found), -1, np.int64)
+        symbol = np.full(len(counts), -1, np.int64)
         symbol[chosen] = first_rule + len(rules) + np.arange(len(chosen))
-        new = np.where(first, symbol[inverse], -1)
+        new = np.where(first, symbol[group], -1)
+        open_pairs = np.zeros(len(ids), bool)
+        open_pairs[at[often[group]]] = True
         at, new = at[new >= 0], new[new >= 0]
+        open_pairs[at] = open_pairs[at - (at > 0)] = True
         ids, last, keep = ids.copy(), last.copy(), np.ones(len(ids), bool)
         ids[at], last[at], keep[at + 1] = new, last[at + 1], False
         ids, last = ids[keep], last[keep]
+        live = np.flatnonzero(open_pairs[keep][:-1] & ~last[:-1]) if len(chosen) else live[:0]
         rules = np.concatenate([rules, np.stack([found[chosen] >> 32, found[chosen] & 0xFFFFFFFF], 1)])
     return ids, last, rules
 
 
+def _grouped(places: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The places in order of their pairs, each one's group, and every group's count and pair."""
+    if not len(pairs):
+        return places, places, places, pairs
+    low, high = pairs & 0xFFFFFFFF, pairs >> 32
+    bits = [int(x.max()).bit_length() for x in (high, low, places)]
+    if sum(bits) < 64:  # plain numbers sort much faster than an order of them
+        keys = np.sort((high << bits[1] | low) << bits[2] | places)
+        places, pairs = keys & ((1 << bits[2]) - 1), keys >> bits[2]
+        pairs = (pairs >> bits[1]) << 32 | pairs & ((1 << bits[1]) - 1)
+    else:
+        order = np.argsort(pairs, kind="stable")
+        places, pairs = places[order], pairs[order]
+    new = np.diff(pairs, prepend=-1) != 0
+    starts = np.flatnonzero(new)
+    return places, np.cumsum(new) - 1, np.diff(starts, append=len(pairs)), pairs[starts]
+
+
 def pack(doc_ids: list[int], documents: list[np.ndarray], first_rule: int, least: int | None = None) -> bytes:
     """One shard's binary form.
 
@@ -224,14 +260,21 @@ class Shard:
         self.starts = np.concatenate(([0], np.cumsum(self.sizes)))
 
     def _expand(self, symbols: np.ndarray) -> np.ndarray:
-        symbols = symbols.astype(np.int64)
-        while (rule := symbols >= self.first_rule).any():
-            ends = np.cumsum(rule + 1)
-            out = np.empty(ends[-1], np.int64)
-            out[ends - 1] = np.where(rule, self.pairs[np.where(rule, symbols - self.first_rule, 0), 1], symbols)
-            out[ends[rule] - 2] = self.pairs[symbols[rule] - self.first_rule, 0]
-            symbols = out
-        return symbols.astype(np.uint32)
+        if not hasattr(self, "rule_ids"):
+            rows = np.arange(self.first_rule, self.first_rule + len(self.pairs))
+            while (rule := rows >= self.first_rule).any():
+                ends = np.cumsum(rule + 1)
+                out = np.empty(ends[-1], np.int64)
+                out[ends - 1] = np.where(rule, self.pairs[np.where(rule, rows - self.first_rule, 0), 1], rows)
+                out[ends[rule] - 2] = self.pairs[rows[rule] - self.first_rule, 0]
+                rows = out
+            #: The ids of all rules in a row, after every plain id, and where each symbol's begin.
+            self.rule_ids = np.concatenate([np.arange(self.first_rule), rows]).astype(np.uint32)
+            self.spans = np.concatenate([np.ones(self.first_rule, np.int64), self.lengths])
+            self.places = np.cumsum(self.spans) - self.spans
+        spans = self.spans[symbols]
+        ends = np.cumsum(spans)
+        return self.rule_ids[np.arange(ends[-1]) + np.repeat(self.places[symbols] - ends + spans, spans)]
 
     def ids(self, start: int = 0, stop: int | None = None) -> np.ndarray:
         """Ids ``start`` to ``stop`` of the shard; only the symbols that cover them are expanded."""
