@@ -2,14 +2,16 @@
 
 Urls that a rule covers are labelled by it. For the others, each host's paths form a tree.
 Segments that vary from page to page become wildcards, which turns a host's many urls into
-a few path templates. Sibling templates whose labels do not differ significantly are merged.
-A template is blocked if its labelled urls mostly are, smoothed towards the same path on
-other hosts and, beyond that, towards all urls.
+a few path templates. The tree grows wherever a branch holds both blocked urls and others.
+Sibling templates whose labels do not differ significantly are merged. A template is blocked
+if its labelled urls mostly are, smoothed towards the same path on other hosts and, beyond
+that, towards the share of all urls that the rules block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,17 +56,20 @@ def _joined(many: DataFrame, few: DataFrame, keys: list[str], how: str = "left")
     return many.join(spread, [*keys, "salt"], how)
 
 
-def _generalised(urls: DataFrame, depth: int, variety: int) -> DataFrame:
-    """Add ``template``: the path's first ``depth`` segments, varying ones as ``*``, deeper ones as ``**``.
+def _templates(urls: DataFrame, variety: int) -> DataFrame:
+    """``urls`` with ``template``: the path with varying segments as ``*`` and what is not told apart as ``**``.
 
     A segment varies if it holds a digit, or if its place in the tree has at least ``variety``
-    different segments and these make up half of the urls there.
+    different segments and these make up half of the urls there. A branch goes deeper if some
+    of its urls are blocked but not all, counting the same path on all hosts, so every host's
+    paths stop at the same depth. Each level is stored, and only open branches go on.
     """
+    columns = [*urls.columns, "template"]
     parts = F.array_remove(F.split("path", "/"), "")
-    urls = urls.withColumn("segments", F.slice(parts, 1, depth)).withColumn("deeper", F.size(parts) > depth).withColumn("template", F.lit(""))
-    for level in range(depth):
-        urls = urls.withColumn("segment", F.regexp_replace(F.get("segments", F.lit(level)), r"^.*[0-9].*$", "*"))
-        children = urls.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.count("*").alias("n"))
+    waiting, done = urls.withColumns({"segments": parts, "template": F.lit("")}), []
+    while True:
+        rows = waiting.withColumn("segment", F.regexp_replace(F.get("segments", F.lit(0)), r"^.*[0-9].*$", "*"))
+        children = rows.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.count("*").alias("n"))
         varying = (
             children.groupBy("host", "template")
             .agg(F.count("*").alias("kinds"), F.sum("n").alias("n"))
@@ -72,33 +77,41 @@ def _generalised(urls: DataFrame, depth: int, variety: int) -> DataFrame:
             .select("host", "template", F.lit(True).alias("varies"))
         )
         segment = F.when(F.col("varies"), "*").otherwise(F.col("segment"))
-        urls = (
-            _joined(urls, varying, ["host", "template"])
+        rows = (
+            _joined(rows, varying, ["host", "template"])
             .withColumn("template", F.concat("template", F.coalesce(F.concat(F.lit("/"), segment), F.lit(""))))
+            .withColumn("segments", F.slice("segments", 2, F.greatest(F.size("segments"), F.lit(1))))
             .drop("varies", "segment")
         )
-    return urls.withColumn("template", F.concat("template", F.when(F.col("deeper"), "/**").otherwise(""))).drop("segments", "deeper")
+        mixed = rows.groupBy("template").agg(F.count("*").alias("n"), F.sum("blocked").alias("bad")).where("bad > 0 AND bad < n")
+        rows = stored(_joined(rows, mixed.select("template", F.lit(True).alias("mixed")), ["template"]), "url-templates")
+        deeper = F.size("segments") > 0
+        on = deeper & F.col("mixed").isNotNull()
+        done.append(rows.where(~on).withColumn("template", F.concat("template", F.when(deeper, "/**").otherwise(""))).select(columns))
+        waiting = rows.where(on).drop("mixed")
+        if waiting.isEmpty():
+            return reduce(DataFrame.union, done)
 
 
 def _template_shares(labelled: DataFrame, prior: float) -> DataFrame:
     """(host, template, share): the smoothed blocked share of every template of every host."""
-    own = labelled.groupBy("host", "template").agg(F.count("blocked").alias("n"), F.sum("blocked").alias("bad")).fillna(0, ["bad"])
-    parent = F.regexp_replace("template", r"/[^/]*$", "")
-    own = own.withColumn("parent", parent)
-    siblings = own.groupBy("host", "parent").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
-    everywhere = own.groupBy("template").agg(F.sum("n").alias("path_n"), F.sum("bad").alias("path_bad"))
-    total = own.agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("base"))
-    rows = own.join(siblings, ["host", "parent"]).join(everywhere, "template").join(F.broadcast(total), F.lit(True))
-    # Two-proportion test of a branch against its siblings, itself included.
+    own = labelled.groupBy("host", "template").agg(F.count("*").alias("urls"), F.count("blocked").alias("n"), F.sum("blocked").alias("bad")).fillna(0, ["bad"])
+    own = own.withColumn("parent", F.regexp_replace("template", r"/[^/]*$", ""))
+    together = lambda rows, name, *keys: rows.groupBy(*keys).agg(F.sum("n").alias(f"{name}_n"), F.sum("bad").alias(f"{name}_bad"))
+    # Two-proportion test of a branch against all siblings, itself included; those that pass are merged.
     mean = F.when(F.col("all_n") > 0, F.col("all_bad") / F.col("all_n")).otherwise(0.0)
-    distance = F.abs(F.col("bad") - F.col("n") * mean)
-    apart = distance > 2 * F.sqrt(F.col("n") * mean * (1 - mean))
+    apart = F.abs(F.col("bad") - F.col("n") * mean) > 2 * F.sqrt(F.col("n") * mean * (1 - mean))
+    tested = own.join(together(own, "all", "host", "parent"), ["host", "parent"]).withColumn("apart", apart)
+    alike = together(tested, "alike", "host", "parent", "apart")
+    everywhere = together(own, "path", "template")
+    total = own.agg(((F.sum("bad") + 1) / (F.sum("urls") + 2)).alias("base"))
+    rows = tested.join(alike, ["host", "parent", "apart"]).join(everywhere, "template").join(F.broadcast(total), F.lit(True))
     expected = (F.col("path_bad") + prior * F.coalesce("base", F.lit(0.5))) / (F.col("path_n") + prior)
-    n, bad = (F.when(apart, F.col(c)).otherwise(F.col(f"all_{c}")) for c in ("n", "bad"))
+    n, bad = (F.when(F.col("apart"), F.col(c)).otherwise(F.col(f"alike_{c}")) for c in ("n", "bad"))
     return rows.select("host", "template", ((bad + prior * expected) / (n + prior)).alias("share"))
 
 
-def judged(urls: DataFrame, rules: Sequence[Rule], depth: int = 3, variety: int = 20, prior: float = 4.0, most: float = 0.5) -> DataFrame:
+def judged(urls: DataFrame, rules: Sequence[Rule], variety: int = 20, prior: float = 4.0, most: float = 0.5) -> DataFrame:
     """Verdict on every row of ``urls`` (page_id, url): page_id, host, path, rule, verdict, template, share.
 
     ``rules`` is a short list written by hand; the longest rule that fits decides. All
@@ -114,7 +127,7 @@ def judged(urls: DataFrame, rules: Sequence[Rule], depth: int = 3, variety: int
         found, verdict = F.when(fits, rule.host + rule.path).otherwise(found), F.when(fits, rule.verdict).otherwise(verdict)
     rows = rows.withColumns({"rule": found, "ruled": verdict})
     rows = rows.withColumn("blocked", (F.col("ruled") == "block").cast("int"))
-    rows = stored(_generalised(rows, depth, variety), "url-templates")
+    rows = _templates(rows, variety)
     rows = _joined(rows, _template_shares(rows, prior), ["host", "template"])
     own = F.when(F.col("share") > most, "block").otherwise("allow")
     return rows.select("page_id", "host", "path", "rule", F.coalesce("ruled", own).alias("verdict"), "template", "share")
