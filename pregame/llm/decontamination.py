@@ -1,7 +1,9 @@
 """Find benchmark items inside training documents.
 
 An item counts as contained when at least ``least`` of its distinct five-word shingles
-occur in a document, however long that is. Items are partitioned by size. Each partition
+occur in a document, however long that is. An item of fewer words is one shingle of its own
+length, and the documents are searched for runs of that length too. Items are partitioned
+by size. Each partition
 has its own MinHash sketch length: one more than the shingles that a contained item of
 that size may miss. So at least one of the item's smallest hashes occurs in every document
 that contains it, and looking up the documents' shingles in the sketches misses nothing.
@@ -20,22 +22,17 @@ SHINGLE = 5
 BROADCAST_SHINGLES = 2_000_000
 
 
-def with_shingles(df: DataFrame, text: Column) -> DataFrame:
-    """Add ``shingles``: a hash for each run of five words, in order.
+def with_word_hashes(df: DataFrame) -> DataFrame:
+    """Add ``words``, the hashes of the text's runs of letters and digits, without regard to case."""
+    words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")
+    return df.withColumn("words", F.coalesce(F.transform(words, lambda w: F.xxhash64(w)), F.array().cast("array<bigint>")))
 
-    Words are runs of letters and digits, without regard to case. A text of fewer words is
-    one shingle, so it only matches a text of the same words; one without words has none.
-    """
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-    hashed = df.withColumn("word_hashes", F.transform(words, lambda w: F.xxhash64(w)))
-    own = F.col("word_hashes")
-    runs = F.transform(own, lambda w, i: F.xxhash64(w, *[F.get(own, i + k) for k in range(1, SHINGLE)]))
-    shingles = (
-        F.when(F.size(own) >= SHINGLE, F.slice(runs, 1, F.greatest(F.size(own) - SHINGLE + 1, F.lit(0))))
-        .when(F.size(own) > 0, F.array(F.xxhash64(own)))
-        .otherwise(F.array().cast("array<bigint>"))
-    )
-    return hashed.withColumn("shingles", shingles).drop("word_hashes")
+
+def shingles(length: int) -> Column:
+    """A hash for each run of ``length`` of the ``words``, in order; none if there are fewer."""
+    own = F.col("words")
+    runs = F.transform(own, lambda w, i: F.xxhash64(w, *[F.get(own, i + k) for k in range(1, length)]))
+    return F.slice(runs, 1, F.greatest(F.size(own) - length + 1, F.lit(0)))
 
 
 def contained_items(documents: DataFrame, items: DataFrame, least: float = 0.8) -> DataFrame:
@@ -43,10 +40,15 @@ def contained_items(documents: DataFrame, items: DataFrame, least: float = 0.8)
 
     Texts that are null or hold no words match nothing, and so do rows without an id.
     """
-    texts = with_shingles(documents.where("doc_id IS NOT NULL").select("doc_id", "text"), F.col("text")).select("doc_id", "shingles")
-    items = with_shingles(items.where("item_id IS NOT NULL").select("item_id", "text"), F.col("text")).select(
-        "item_id", F.array_distinct("shingles").alias("wanted")
-    )
+    items = with_word_hashes(items.where("item_id IS NOT NULL").select("item_id", "text"))
+    wanted = shingles(SHINGLE)
+    for length in range(1, SHINGLE):
+        wanted = F.when(F.size("words") == length, shingles(length)).otherwise(wanted)
+    short = [r["n"] for r in items.select(F.size("words").alias("n")).where(F.col("n").between(1, SHINGLE - 1)).distinct().collect()]
+    items = items.select("item_id", F.array_distinct(wanted).alias("wanted"))
+    texts = with_word_hashes(documents.where("doc_id IS NOT NULL").select("doc_id", "text"))
+    runs = [shingles(length) for length in (SHINGLE, *sorted(short))]
+    texts = texts.select("doc_id", (F.concat(*runs) if short else runs[0]).alias("shingles"))
     items = items.where(F.size("wanted") > 0)
     largest = F.pow(F.lit(2.0), F.ceil(F.log2(F.size("wanted"))))  # of the item's size partition
     sketch_length = (F.floor(largest * (1 - least) + 1e-9) + 1).cast("int")
