@@ -2,9 +2,9 @@
 
 A source's target is a share of all words, at most ``most`` times what the source has.
 That gives each of its documents the same wanted number of copies, usually a fraction.
-Pivotal rounding makes the fractions whole: a document meets others and passes wanted words
-to them, or takes theirs, until one side is whole. Chance decides the direction, so that
-every document keeps its expected number of copies while the sum of words never changes.
+Pivotal rounding makes the fractions whole: two documents meet and one passes wanted words to
+the other until one of them is wholly in or out. Chance decides the direction, so that every
+document keeps its expected number of copies while the sum of words never changes.
 Documents meet from the longest to the shortest, so what is left at the end is short.
 
 Rounding runs in groups of at most ``group_rows`` documents, so a source of any size is
@@ -57,33 +57,26 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), most:
 def _round(rows: pd.DataFrame) -> pd.DataFrame:
     """Pivotal rounding within one group; at most one row keeps a fraction.
 
-    A draw with a document's wanted share makes it whole or drops it. The next documents
-    pass or take the words, in amounts that leave their expected shares as they were. A
-    source's ``last`` group also draws what becomes of the row that is left.
+    The row that is still open meets the next one. Either may rise, by the most that both
+    allow, with the chance that leaves their expected shares as they were. A source's
+    ``last`` group also draws what becomes of the row that is left.
     """
     rows = rows.sort_values(["size", "doc_id"], ascending=[False, True], kind="stable", ignore_index=True)
     waiting = ((rows["words"] > 0) & (rows["words"] < rows["size"])).to_numpy()
-    size, words = (rows.loc[waiting, c].to_numpy(float) for c in ("size", "words"))
+    size, words = (rows.loc[waiting, c].to_numpy(float).tolist() for c in ("size", "words"))
     seed = xxhash.xxh64_intdigest(rows["doc_id"].to_numpy().tobytes())
     draws = np.random.default_rng(seed).random(len(words) + 1).tolist()
-    for i, draw in enumerate(draws[:-1]):
-        if not 0 < words[i] < size[i]:
-            continue
-        share, partners = words[i] / size[i], 32
-        while True:
-            others = slice(i + 1, i + 1 + partners)
-            room = np.cumsum(np.minimum(words[others] / (1 - share), (size[others] - words[others]) / share))
-            if len(room) < partners or room[-1] >= size[i]:
-                break
-            partners *= 8
-        moved = np.diff(np.minimum(room, size[i]), prepend=0)
-        portion = 1 - share if draw < share else -share
-        words[i] += portion * moved.sum()
-        words[others] -= portion * moved
-        met = slice(i, others.stop)
-        words[met] = np.where(words[met] < NEAR, 0, np.where(words[met] > size[met] - NEAR, size[met], words[met]))
-    if rows["last"].iloc[0]:
-        words = np.where((words > 0) & (words < size), size * (draws[-1] * size < words), words)
+    at = 0
+    for i in range(1, len(words)):
+        up, down = min(size[at] - words[at], words[i]), min(words[at], size[i] - words[i])
+        moved = up if draws[i] * (up + down) < down else -down
+        words[at] += moved
+        words[i] -= moved
+        for k in (at, i):
+            words[k] = 0.0 if words[k] < NEAR else size[k] if words[k] > size[k] - NEAR else words[k]
+        at = at if 0 < words[at] < size[at] else i
+    if words and rows["last"].iloc[0] and 0 < words[at] < size[at]:
+        words[at] = size[at] * (draws[0] * size[at] < words[at])
     rows.loc[waiting, "words"] = words
     return rows
 
