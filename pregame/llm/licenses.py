@@ -3,7 +3,8 @@
 A notice is recognised by conditional compression: a passage that repeats a known wording
 shrinks most when zstandard may refer to that wording as its dictionary. The wordings are
 ranked by how much each one saves, and the first is accepted whose words the passage
-repeats, apart from differences that are returned and never touch a name or a version.
+repeats, apart from differences that are returned. These never touch a name or a version,
+nor add one that sets another license apart.
 
 Short licenses are known by their whole text, long ones by their title and by the notice
 that they ask for. An SPDX line is a wording of its own, whatever license it names.
@@ -109,15 +110,24 @@ NOTICES = (
     ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
     ("GPL-3.0-or-later", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version"),
     ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
+    ("LGPL-2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
+    ("LGPL-3.0-or-later", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version"),
+    ("LGPL-2.1-or-later", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or any later version"),
+    ("AGPL-3.0-or-later", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version"),
     ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0"),
     ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC-BY-ND-4.0", "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("CC-BY-NC-SA-4.0", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-ND-4.0", "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
 )
 
 #: A line that names its license by identifiers.
@@ -158,6 +168,8 @@ class Wording:
         self.versioned = any(w.isdigit() for w in self.key)
         if self.versioned:
             self.key.discard("license")
+        #: Names of other wordings, which tell that a passage means one of those.
+        self.others: set[str] = set()
         known = zstandard.ZstdCompressionDict(" ".join(self.words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(level=3, dict_data=known)
 
@@ -179,13 +191,32 @@ class Wording:
         similarity = 2 * len(there) / (len(self.words) + last - first)
         if similarity < least or not self.key.isdisjoint(lacks) or (self.versioned and any(w.isdigit() for w in adds)):
             return None
+        if not self.others.isdisjoint(adds) or "not" in own[max(0, first - 2) : first]:
+            return None
         start = words[first].start()
         return Notice(self.name, start, words[last - 1].end() - start, saved, similarity, [f"-{w}" for w in lacks] + [f"+{w}" for w in adds])
 
 
 @lru_cache(4)
 def _wordings(notices: tuple[tuple[str, str], ...]) -> list[Wording]:
-    return [Wording(*n) for n in notices]
+    known = [Wording(*n) for n in notices]
+    names = {w for k in known for w in k.key if not w.isdigit()}
+    for wording in known:
+        if wording.key:  # whole texts may name anyone
+            wording.others = names.difference(wording.words)
+    return known
+
+
+def _words_around(text: str, done: int, at: int, most: int) -> tuple[list[re.Match], list[re.Match]]:
+    """Up to ``most`` words of the text from ``done`` to ``at``, and as many from there on."""
+    reach, before = 40 * most, []
+    while len(before) < most:
+        start = max(done, at - reach)
+        before = list(WORD.finditer(text, start, at))[-most:]
+        if start == done:
+            break
+        reach *= 4
+    return before, list(islice(WORD.finditer(text, at), most))
 
 
 @lru_cache(4)
@@ -228,13 +259,7 @@ def notices_in(text: str, notices: tuple[tuple[str, str], ...] = NOTICES, least:
     for hit in re.finditer(cue(notices), text):
         if hit.start() < done:
             continue
-        # Words are short; forty characters each are more than enough and bound the passage.
-        before = [m for m in WORD.finditer(text, max(done, hit.start() - 40 * longest), hit.start())][-longest:]
-        after = []
-        for m in WORD.finditer(text, hit.start(), hit.start() + 40 * longest):
-            after.append(m)
-            if len(after) == longest:
-                break
+        before, after = _words_around(text, done, hit.start(), longest)
         ranked = []
         spdx = _spdx(text, hit.start())
         for wording in [spdx] if spdx else wordings:
