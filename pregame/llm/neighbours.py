@@ -6,25 +6,27 @@ that the triangle inequality rules out. ``relax`` multiplies the distance to tha
 values above one skip more and may miss neighbours; one is an exact search.
 
 The largest inner product becomes the smallest distance by one more coordinate that gives
-all vectors the same length. Query blocks meet every tree, and each pair of the two returns
-only its best candidates, scored again on the original vectors.
+all vectors the same length. The queries go to every tree in small batches, and each tree
+returns only a query's best candidates, scored again on the original vectors.
 """
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pregame.llm import shards
 from pregame.llm.common import table
 from pregame.session import stored
 
 LEAF = 512
+#: Queries that go down a tree together.
+QUERIES = 1024
 #: Far above the rounding error of distances, far below any difference that matters.
 SLACK = 1e-6
 SCORED = "query_id long, vec_id long, score double"
@@ -56,7 +58,8 @@ class Tree:
     """Vantage-point tree over the rows of ``vectors``, all of one length."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
-        order = np.argsort(ids, kind="stable")
+        order = np.lexsort((*vectors.T[::-1], ids)) if len(np.unique(ids)) < len(ids) else np.argsort(ids)
+        order = order[np.append(True, np.diff(ids[order]) != 0)]  # of rows that share an id the first counts
         ids, vectors = ids[order], vectors[order]
         # Of equal vectors only the k + 1 smallest ids can be among k neighbours (one may be the query).
         _, same = np.unique(vectors, axis=0, return_inverse=True)
@@ -69,12 +72,13 @@ class Tree:
         self.points = np.column_stack([self.vectors, np.sqrt(np.maximum(self.length - squares, 0))])
         self.root = _grow(self.points, np.arange(len(self.ids)))
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, relax: float = 1.0) -> pd.DataFrame:
-        """Each query's k best rows by inner product, ties to smaller ids, without the query itself."""
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, relax: float = 1.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query id, row id, score) of each query's k best rows by inner product, ties to smaller ids, without itself."""
         self.query_ids, self.queries, self.relax = query_ids, queries, relax
         self.lifted = np.column_stack([queries, np.zeros(len(queries))])
         self.squares = (queries**2).sum(1)
         self.best = np.full((len(queries), self.k), -np.inf)
+        self.own = np.zeros(len(queries), np.int64)
         self.found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self._descend(self.root, np.arange(len(queries)))
         self._visit(self.root, np.arange(len(queries)))
@@ -85,7 +89,7 @@ class Tree:
         order = np.lexsort((self.ids[row], -score, query))
         query, row, score = query[order], row[order], score[order]
         top = np.arange(len(query)) - np.searchsorted(query, query) < self.k
-        return pd.DataFrame({"query_id": query_ids[query[top]], "vec_id": self.ids[row[top]], "score": score[top]})
+        return query_ids[query[top]], self.ids[row[top]], score[top]
 
     def _scores(self, rows: np.ndarray, active: np.ndarray) -> np.ndarray:
         scores = self.queries[active] @ self.vectors[rows].T
@@ -107,6 +111,7 @@ class Tree:
             return
         if node.rows is not None:
             self._raise(active, self._scores(node.rows, active))
+            self.own[active] = id(node)
             return
         near = self._distance(node, active) <= node.radius
         self._descend(node.near, active[near])
@@ -117,6 +122,8 @@ class Tree:
             return
         if node.rows is not None:
             scores = self._scores(node.rows, active)
+            other = self.own[active] != id(node)  # the first leaf has raised the bound before
+            self._raise(active[other], scores[other])
             query, row = np.nonzero((scores >= self.best[active, :1] - SLACK) & (scores > -np.inf))
             self.found.append((active[query], node.rows[row], scores[query, row]))
             return
@@ -128,42 +135,31 @@ class Tree:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """(vec_id, vector, size) of the rows that can be compared: no null, non-finite or all-zero vectors."""
-    vector = F.col("embedding").cast("array<double>")
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    kept = vectors.where("vec_id IS NOT NULL").select("vec_id", vector.alias("vector")).where(finite & F.exists("vector", lambda x: x != 0))
-    return kept.withColumn("size", F.size("vector"))
+    """(vec_id, vector) of the rows that can be compared: no null, non-finite or all-zero vectors."""
+    kept = vectors.where(F.col("vec_id").isNotNull() & shards.finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0))
+    return kept.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, relax: float = 1.0, shard_rows: int = 16384, block_rows: int = 1024) -> DataFrame:
+def _tree(rows: pa.Table, k: int) -> Tree:
+    return Tree(rows["vec_id"].to_numpy(), shards.matrix(rows["vector"].combine_chunks(), float), k)
+
+
+def _search(tree: Tree, queries: pa.Table, relax: float) -> pa.Table:
+    ids, vectors = queries["vec_id"].to_numpy(), shards.matrix(queries["vector"].combine_chunks(), float)
+    parts = [tree.search(ids[at : at + QUERIES], vectors[at : at + QUERIES], relax) for at in range(0, len(ids), QUERIES)]
+    return pa.table({name: np.concatenate(x) for name, x in zip(("query_id", "vec_id", "score"), zip(*parts, strict=True), strict=True)})
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, relax: float = 1.0, shard_rows: int = 1 << 16) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` rows of ``vectors`` with the largest inner product.
 
     Both tables hold (vec_id, embedding); a query never finds the row of its own id. Vectors
     of different lengths cannot be compared and do not meet. Ties go to the smaller vec_id.
+    Of rows that share a vec_id the first by vector counts, as a row and as a query.
     """
-    vectors, queries = stored(usable(vectors), "vectors"), usable(queries)
-    shards = -(-vectors.count() // shard_rows) or 1
-    blocks = -(-queries.count() // block_rows) or 1
-
-    def plant(rows: pd.DataFrame) -> pd.DataFrame:
-        tree = Tree(rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_numpy()), k)
-        return pd.DataFrame({"size": [rows["size"].iloc[0]], "tree": [pickle.dumps(tree)]})
-
-    def gather(rows: pd.DataFrame) -> pd.DataFrame:
-        block = (rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_numpy()))
-        return pd.DataFrame({"size": [rows["size"].iloc[0]], "block": [rows["part"].iloc[0]], "queries": [pickle.dumps(block)]})
-
-    def search(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in pairs:
-            for tree, block in zip(batch["tree"], batch["queries"], strict=True):
-                yield pickle.loads(tree).search(*pickle.loads(block), relax)
-
-    dealt = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("part")
-    trees = stored(vectors.select("*", dealt).groupBy("size", "part").applyInPandas(plant, "size int, tree binary"), "trees")
-    in_blocks = queries.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("part"))
-    in_blocks = in_blocks.groupBy("size", "part").applyInPandas(gather, "size int, block int, queries binary")
-    pairs = trees.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(in_blocks, ["size", "block"])
-    found = pairs.select("tree", "queries").repartition(shards * blocks).mapInPandas(search, SCORED)
+    vectors = stored(usable(vectors), "vectors")
+    queries = stored(usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")), "queries")
+    found = shards.search(vectors, queries, partial(_tree, k=k), partial(_search, relax=relax), SCORED, shard_rows)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
