@@ -34,8 +34,9 @@ def unescaped(text: Column) -> Column:
 
 
 def final_messages(events: DataFrame) -> DataFrame:
-    """Fold ``events`` (conv_id, seq, turn, kind, role, text) into (conv_id, turn, role, text).
+    """Fold ``events`` (conv_id, seq, turn, kind, role, text) into (conv_id, turn, seq, role, text).
 
+    A message keeps the seq of its first event.
     Events of one seq follow each other in order of kind and text. A delta or an edit before
     any message of its turn opens one. A null text is empty; a null role takes the last known one.
     """
@@ -52,14 +53,16 @@ def final_messages(events: DataFrame) -> DataFrame:
     versions = numbered.groupBy("conv_id", "turn", "message", "version").agg(
         F.array_sort(F.collect_list(F.struct("place", F.coalesce("text", F.lit("")).alias("text")))).alias("parts"),
         F.max(F.when(F.col("role").isNotNull(), F.struct("place", "role")))["role"].alias("role"),
+        F.min("seq").alias("seq"),
     )
     return (
         versions.groupBy("conv_id", "turn", "message")
         .agg(
             F.max(F.struct("version", F.array_join("parts.text", "").alias("text")))["text"].alias("text"),
             F.max(F.when(F.col("role").isNotNull(), F.struct("version", "role")))["role"].alias("role"),
+            F.min("seq").alias("seq"),
         )
-        .select("conv_id", "turn", "role", "text")
+        .select("conv_id", "turn", "seq", "role", "text")
     )
 
 
@@ -72,12 +75,13 @@ def rendered(messages: DataFrame, learn: Sequence[str] = ("assistant",)) -> Data
     """(conv_id, segments) of ``messages`` (conv_id, turn, role, text), one row a conversation.
 
     ``segments`` holds the training text in pieces, each with ``loss``: whether a model
-    learns to write it. Messages come in order of turn, those without one last; messages of
-    one turn come in order of role and text, repeated ones included. A null text is empty and
-    so is a null role.
+    learns to write it. Messages come in order of turn, those without one last. Within a turn
+    they come in order of ``seq``, if there is such a column, then of role and text, repeated
+    ones included. A null text is empty and so is a null role.
     """
+    seq = F.col("seq") if "seq" in messages.columns else F.lit(0)
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    ordered = F.struct(F.col("turn").isNull().alias("late"), "turn", role.alias("role"), text.alias("text"))
+    ordered = F.struct(F.col("turn").isNull().alias("late"), "turn", seq.alias("seq"), role.alias("role"), text.alias("text"))
     turns = F.array_sort(F.collect_list(ordered))
 
     def pieces(turn: Column) -> Column:
@@ -114,11 +118,11 @@ def read_turns(text: Column) -> Column:
 def round_trip(conversations: DataFrame) -> DataFrame:
     """Render the final messages of ``conversations`` and describe what can be read back from the result.
 
-    ``conversations`` is a log of events or, without a column ``kind``, a table of messages.
+    ``conversations`` is a log of events or, without the columns ``seq`` and ``kind``, a table of messages.
     Per conversation: the number of turns and a digest of their roles and texts, length and
     digest of what a model learns, and the length of the training text.
     """
-    events = conversations if "kind" in conversations.columns else as_events(conversations)
+    events = conversations if {"seq", "kind"} <= set(conversations.columns) else as_events(conversations)
     text = rendered(final_messages(events)).select("conv_id", learned(F.col("segments")).alias("loss"), formatted(F.col("segments")).alias("formatted"))
     turns = text.select("*", read_turns(F.col("formatted")).alias("turns"))
     whole = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")

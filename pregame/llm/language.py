@@ -178,11 +178,13 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 256, ridge: flo
     return model
 
 
-def train(labelled: DataFrame, per_language: int = 100) -> LanguageModel:
+def train(labelled: DataFrame, per_language: int = 100, longest: int = 1 << 17) -> LanguageModel:
     """Fit on a repeatable sample of ``labelled`` (doc_id, text, lang).
 
     A first pass over the narrow columns sets each language's sampling share, so the
-    second brings only about ``per_language`` texts of each to the driver.
+    second brings only about ``per_language`` texts of each to the driver. Texts of more than
+    ``longest`` characters are not learned from. Among equal scores the language that comes
+    first by name wins.
     """
     labelled = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
     counts = labelled.groupBy("lang").count().collect()
@@ -190,8 +192,8 @@ def train(labelled: DataFrame, per_language: int = 100) -> LanguageModel:
         return fit([], [])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, 1.5 * per_language / r["count"]))])
-    rows = labelled.where(draw < share[F.col("lang")]).where(F.length("text") > 0).collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["lang"], r["text"]))
+    rows = labelled.where(draw < share[F.col("lang")]).where(F.length("text").between(1, longest)).collect()
+    rows.sort(key=lambda r: (r["doc_id"] is None, r["doc_id"] or 0, r["lang"], r["text"]))
     taken: dict[str, int] = {}
     kept = []
     for r in rows:

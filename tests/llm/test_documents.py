@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import xxhash
 from tokenizers import Tokenizer
 
@@ -110,9 +111,23 @@ def test_mix_meets_its_targets_and_repeats(spark, odd_documents):
     assert mixing.mix(odd_documents).count() == odd_documents.count() and mixing.mix(table.limit(0)).count() == 0
 
 
+def test_small_shares_meet_their_target_too():
+    rng = np.random.default_rng(10)
+    for share in (0.5, 0.01, 0.002):
+        size = rng.integers(1, 500, 4000)
+        for last in (False, True):
+            rows = pd.DataFrame({"doc_id": np.arange(4000), "size": size, "words": size * share, "last": last})
+            words = mixing._round(rows)["words"]
+            left = (words > 0) & (words < size[np.lexsort((np.arange(4000), -size))])
+            assert left.sum() <= (0 if last else 1) and abs(words.sum() - size.sum() * share) <= 500 * last + 1e-3
+
+
 def test_token_shards_round_trip(spark, odd_documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     whole = Tokenizer.from_file(path)
+    # Made-up texts with the tokenizer's control strings in either case.
+    controls = [(50, "<|ENDOFTEXT|> x"), (51, "a <|endoftext|>b\n"), (52, "<|StartOfText|>")]
+    odd_documents = odd_documents.select("doc_id", "text").union(spark.createDataFrame(controls, "doc_id long, text string"))
     shards = tokens.write_shards(odd_documents, path, end_id=2, shard_tokens=50)
     rows = sorted((r.doc_id, r.text or "") for r in odd_documents.collect() if r.doc_id is not None)
     expected, start = [], 0
@@ -156,15 +171,17 @@ def test_contained_items_equal_exact_search(spark, odd_documents, monkeypatch):
     documents = odd_documents.select("doc_id", "text").union(spark.createDataFrame(texts, "doc_id long, text string"))
     table = spark.createDataFrame(items, "item_id long, text string")
 
-    def shingles(text):
-        words = "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()
-        return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    def words(text):
+        return "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()
+
+    def shingles(text, n):
+        return {tuple(words(text)[i : i + n]) for i in range(len(words(text)) - n + 1)}
 
     expected = {
         (d.doc_id, i)
         for d in documents.collect()
         for i, text in items
-        if None not in (d.doc_id, i) and (own := shingles(text)) and len(own & shingles(d.text)) >= 0.8 * len(own)
+        if None not in (d.doc_id, i) and (n := min(5, len(words(text)))) and len((own := shingles(text, n)) & shingles(d.text, n)) >= 0.8 * len(own)
     }
     found = decontamination.contained_items(documents, table)
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == sorted(expected) and len(expected) > 30
@@ -185,6 +202,22 @@ def test_license_notices(spark, odd_documents):
     assert licenses.licensed(odd_documents).count() == 0
 
 
+def test_licenses_of_one_family_are_told_apart():
+    # Made-up documents around usual notices.
+    terms = "under the terms of the GNU {} General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    for text, name in (
+        ("Licensed under the GNU Lesser General Public License, version 2.1", "LGPL-2.1"),
+        (f"You can redistribute it {terms.format('Lesser')}", "LGPL-3.0-or-later"),
+        (f"You can redistribute it {terms.format('Affero')}", "AGPL-3.0-or-later"),
+        (f"You can redistribute it {terms.replace(' {}', '')}", "GPL-3.0-or-later"),
+        ("licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", "CC-BY-NC-SA-4.0"),
+        ("This is not licensed under the MIT License.", None),
+    ):
+        assert [n.license for n in licenses.notices_in(text)] == ([name] if name else []), text
+    text = dict(licenses.TEXTS)["BSD-3-Clause"].replace(" ", " " * 90)
+    assert [(n.license, n.n_chars) for n in licenses.notices_in(f"{text}. {text}")] == [("BSD-3-Clause", len(text))] * 2
+
+
 def test_whole_license_texts_and_spdx_lines(spark):
     # Made-up documents around usual notices.
     for name, text in licenses.TEXTS:

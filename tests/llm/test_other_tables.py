@@ -42,7 +42,7 @@ def test_events_fold_into_final_messages(spark):
         (2, 1, None, "delta", "user", "late"),
     ]
     table = spark.createDataFrame(events, "conv_id long, seq long, turn long, kind string, role string, text string")
-    found = sorted(map(tuple, chat.final_messages(table).collect()), key=str)
+    found = sorted(map(tuple, chat.final_messages(table).drop("seq").collect()), key=str)
     assert found == [(1, 0, "user", "hello"), (1, 1, "assistant", "Hi!"), (1, 1, "tool", "done"), (2, None, "user", "late")]
 
 
@@ -54,6 +54,15 @@ def test_logs_are_folded_before_they_are_rendered(spark):
     assert chat.round_trip(events).collect() == chat.round_trip(final).collect()
 
 
+def test_messages_of_a_turn_keep_their_order(spark):
+    # A made-up log whose turn has a tool's message before the assistant's.
+    log = [(1, 5, 0, "message", "tool", "found"), (1, 6, 0, "message", "assistant", "Here."), (1, 7, 0, "delta", None, " Done.")]
+    events = spark.createDataFrame(log, "conv_id long, seq long, turn long, kind string, role string, text string")
+    segments = chat.rendered(chat.final_messages(events)).select(chat.formatted(F.col("segments")).alias("t")).first().t
+    assert segments == "<s>tool\nfound</s><s>assistant\nHere. Done.</s>"
+    assert chat.round_trip(events.drop("seq")).first().n_turns == 3 and chat.round_trip(events.limit(0)).count() == 0
+
+
 def test_minimum_cut_equals_trying_all_labellings():
     rng = random.Random(7)
     for _ in range(300):
@@ -116,6 +125,31 @@ def test_url_rules_and_templates(spark):
     assert [(found[i].host, found[i].path) for i in (903, 904, 905)] == [("", ""), ("", ""), ("notorg", "")]
 
 
+def test_paths_are_told_apart_at_any_depth(spark):
+    deep = "/a/b/c/d/e/f"
+    rows = [(i, f"http://h.org{deep}/{'bad' if i % 2 else 'good'}/x{'y' * (i % 40)}") for i in range(120)] + [(500, "http://h.org" + "/z" * 5000), (501, "http://other.org/")]
+    table = spark.createDataFrame(rows, "page_id long, url string").selectExpr("*", "'clash' AS host", "'clash' AS template")
+    found = {r.page_id: r for r in urls.judged(table, [urls.Rule("block", "h.org", deep + "/bad/")]).collect()}
+    assert {i: found[i].verdict for i, _ in rows} == {i: "block" if i % 2 and i < 500 else "allow" for i, _ in rows}
+    assert found[0].template.startswith(deep + "/good") and found[500].template == "/z/**"
+    assert urls.judged(table.limit(0), urls.POLICY).count() == 0
+
+
+def test_rules_equal_a_plain_reading(spark):
+    rng = random.Random(11)
+    rules = [urls.Rule(rng.choice(["allow", "block"]), host, path) for host in ("org", "a.org", "b.a.org", "com") for path in ("/", "/p", "/p/q", "/q/")]
+    made = [f"{rng.choice(['http', 'HTTPS', ''])}://{rng.choice(['a.org', 'B.a.ORG', 'xa.org', 'com', 'c.com', 'net', ''])}{''.join(rng.choices(['/p', '/q', '/', 'x', '?', '#'], k=4))}" for _ in range(400)]
+    found = urls.judged(spark.createDataFrame(list(enumerate(made)), "page_id long, url string"), rules).collect()
+    for r in found:
+        rest = made[r.page_id].split("://", 1)[1]
+        cut = min([rest.find(c) for c in "/?#" if c in rest], default=len(rest))
+        host, path = rest[:cut].lower(), rest[cut:].split("?")[0].split("#")[0]
+        fits = [x for x in rules if (host == x.host or host.endswith("." + x.host)) and path.startswith(x.path)]
+        best = max(fits, key=lambda x: (len(x.host + x.path), len(x.host)), default=None)
+        assert (r.host, r.path, r.rule) == (host, path, best and best.host + best.path) and (not best or r.verdict == best.verdict)
+    assert len(found) == len(made)
+
+
 def test_neighbours_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LEAF", 16)
     rng = np.random.default_rng(8)
@@ -124,7 +158,7 @@ def test_neighbours_equal_brute_force(spark, monkeypatch):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(900, None), (920, [0.0] * 6), (940, [float("nan")] * 6), (960, [1.0, None, 1.0, 1.0, 1.0, 1.0]), (980, [1.0, 2.0])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
-    found = neighbours.nearest(table, table.where("vec_id % 20 = 0"), k=5, shard_rows=100, block_rows=8).orderBy("query_id", "rank").collect()
+    found = neighbours.nearest(table, table.where("vec_id % 20 = 0"), k=5, shard_rows=100).orderBy("query_id", "rank").collect()
     assert len(found) == 20 * 5 and {r.query_id for r in found} == set(range(0, 400, 20))
     for query in range(0, 400, 20):
         scores = (vectors * vectors[query]).sum(1)
@@ -133,6 +167,8 @@ def test_neighbours_equal_brute_force(spark, monkeypatch):
         assert np.allclose([r.score for r in got], scores[best]) and query not in {r.vec_id for r in got}
         if query == 60:
             assert [r.vec_id for r in got] == [50, 51, 52, 53, 54] or scores[best[0]] > scores[50]
+    again = neighbours.nearest(table.union(table).withColumn("score", F.lit("clash")), table.union(table).where("vec_id % 20 = 0"), k=5, shard_rows=100)
+    assert again.orderBy("query_id", "rank").collect() == found and neighbours.nearest(table.limit(0), table).count() == 0
     loose = neighbours.nearest(table, table.where("vec_id % 20 = 0"), k=5, relax=1.5).collect()
     exact = {(r.query_id, r.vec_id) for r in found}
     assert len(exact & {(r.query_id, r.vec_id) for r in loose}) >= 0.9 * len(exact)
