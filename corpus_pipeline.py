@@ -2,6 +2,11 @@
 
 Every stage works on all rows that the one before it kept, and its result is stored before
 the next one starts, so a lost executor never costs more than one stage.
+
+Columns beyond doc_id, text, source and lang pass through unchanged, whatever they are called.
+Rows that repeat a doc_id share its fate. Rows without one are never taken for duplicates or
+searched for benchmark items. Null and empty texts go in the first stage, and an empty table
+stays empty.
 """
 
 from __future__ import annotations
@@ -43,9 +48,10 @@ def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them; rows that share an id are taken alike."""
-    copies = mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.sequence(F.lit(1), F.max("copies")).alias("copies"))
-    taken = docs.join(copies, docs["doc_id"] == copies["taken_id"])
-    return taken.select(*[docs[c] for c in docs.columns], F.explode("copies").alias("copy_of_document")).drop("copy_of_document")
+    copies = mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
+    number = "copy_" + "_".join(docs.columns)  # the only name that the documents cannot have
+    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken_id"]))
+    return taken.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), copies["copies"])).alias(number)).drop(number)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
