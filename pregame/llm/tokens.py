@@ -28,6 +28,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import islice
 from unicodedata import is_normalized
 
 import numpy as np
@@ -40,8 +41,8 @@ from pregame.llm.common import table
 from pregame.session import stored
 
 MAGIC = b"TIDS"
-#: Distinct words whose ids a Python worker remembers before it starts anew.
-WORDS_KEPT = 1_200_000
+#: Distinct words whose ids a Python worker remembers before it forgets the later half.
+WORDS_KEPT = 600_000
 #: Words tokenized in one call.
 CALL = 4096
 #: Tells whether words can be tokenized one by one: cases, accents, marks and white space.
@@ -74,6 +75,13 @@ class WordIds(dict):
         self.starts, self.ids = np.zeros(1 << 16, np.int64), np.empty(1 << 16, np.int32)
         self.known, self.used = 0, 0
 
+    def forget(self, kept: int) -> None:
+        """Keep the words seen first, which are the most frequent ones."""
+        first = list(islice(self.items(), kept))
+        self.clear()
+        self.update(first)
+        self.known, self.used = kept, int(self.starts[kept])
+
     def __missing__(self, word: bytes) -> int:
         self[word] = row = len(self)
         self.new.append(word)
@@ -115,7 +123,7 @@ class WordIds(dict):
         """Ids of the words of a text whose A-Z are lower-cased; the tokenizer lower-cases the rest alike."""
         words = text.split()
         if len(self) > WORDS_KEPT:
-            self.reset()
+            self.forget(WORDS_KEPT // 2)
         rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         if self.new:
             self._learn()
