@@ -30,6 +30,15 @@ def test_export_counts_per_season(spark, sf0001):
     assert sum(r["rows"] for r in out if r["table_name"] == "team_games") == 2 * games
 
 
+def test_an_export_takes_the_place_of_earlier_ones(spark, sf0001, tmp_path):
+    runs = []
+    for _ in range(2):
+        store.export_tables_by_season(spark, sf0001, str(tmp_path))
+        runs.append(store.current_export(spark, str(tmp_path)))
+        assert spark.read.parquet(f"{runs[-1]}/games").count() == T.build_games(spark, sf0001).count()
+    assert runs[0] != runs[1]
+
+
 def test_missing_columns_named_before_writing(spark, sf0001):
     snap = spark.read.parquet(f"{sf0001}/schedule_snapshot.parquet").drop("week", "home_score")
     with pytest.raises(MissingColumnsError) as err:
