@@ -33,6 +33,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,8 +44,8 @@ from pregame.session import stored
 MAGIC = b"TIDS"
 #: Distinct words whose ids a Python worker remembers before it forgets the later half.
 WORDS_KEPT = 600_000
-#: Words tokenized in one call.
-CALL = 4096
+#: Words tokenized in one call, and texts split into words together.
+CALL, TEXTS = 4096, 2048
 #: Tells whether words can be tokenized one by one: cases, accents, marks and white space.
 PROBE = "It's a Test,  of\tGR\u00dc\u00dfE. na\u00efve \u00c9tude, 42 \u0421\u043b\u043e\u0432\u043e \u4e2d\u6587 e\u0301t\u00e9... (x)\n"
 
@@ -64,9 +65,10 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.merged, self.letters = self.tokenizer.model.tokenize, _ByteLetters()
         #: Texts with one of these, in any case, are tokenized whole: the tokenizer looks for them before anything else.
-        self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.by_word = True
         self.reset()
-        self.by_word = self.encode_words(PROBE.encode().lower()).tolist() == self.whole([PROBE])[0]
+        self.by_word = next(self.encode(pa.array([PROBE]))).tolist() == self.whole([PROBE])[0]
         self.reset()
 
     def reset(self) -> None:
@@ -92,6 +94,8 @@ class WordIds(dict):
 
     def _simple(self, word: str) -> list[int] | None:
         """Ids of a word of plain letters, with or without a full stop or comma, straight from the vocabulary's merges."""
+        if not word:  # white space at a text's end leaves one
+            return []
         letters, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
         if not letters.isascii():
             if not letters or max(letters) >= "\u0600" or "\u03a3" in letters or not is_normalized("NFC", letters):
@@ -119,25 +123,34 @@ class WordIds(dict):
         self.known, self.used = len(self), int(ends[-1])
         self.new.clear()
 
-    def encode_words(self, text: bytes) -> np.ndarray:
-        """Ids of the words of a text whose A-Z are lower-cased; the tokenizer lower-cases the rest alike."""
-        words = text.split()
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Ids of each text of a string array; null is empty."""
+        lowered = pc.ascii_lower(texts.fill_null(""))  # the tokenizer lower-cases the other letters alike
+        whole = np.full(len(texts), not self.by_word)
+        for token in self.added:
+            whole |= pc.match_substring(lowered, token).to_numpy(zero_copy_only=False)
+        if whole.all():
+            ids, bounds = np.empty(0, np.int32), [0] * (len(texts) + 1)
+        else:
+            ids, bounds = self._by_words(pc.ascii_split_whitespace(lowered))
+        for i, (start, stop) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+            yield np.array(self.whole([texts[i].as_py() or ""])[0], np.int32) if whole[i] else ids[start:stop]
+
+    def _by_words(self, texts: pa.ListArray) -> tuple[np.ndarray, list[int]]:
+        """Ids of all words in a row, and where each text begins and ends."""
         if len(self) > WORDS_KEPT:
             self.forget(WORDS_KEPT // 2)
-        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        words = texts.flatten().dictionary_encode()  # each distinct word is looked up once
+        names = words.dictionary.cast(pa.binary()).to_pylist()
+        known = np.fromiter(map(self.__getitem__, names), np.int64, len(names))
         if self.new:
             self._learn()
+        rows = known[words.indices.to_numpy()]
         starts = self.starts[rows]
         lengths = self.starts[rows + 1] - starts
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        return self.ids[np.arange(total) + np.repeat(starts - (ends - lengths), lengths)]
-
-    def encode(self, text: bytes) -> np.ndarray:
-        lowered = text.lower()
-        if self.by_word and not any(t in lowered for t in self.added):
-            return self.encode_words(lowered)
-        return np.array(self.whole([text.decode("utf-8", "replace")])[0], np.int32)
+        ends = np.append(0, np.cumsum(lengths))
+        bounds = ends[np.append(0, np.cumsum(texts.value_lengths().to_numpy()))].tolist()
+        return self.ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)], bounds
 
 
 class _ByteLetters(dict):
@@ -318,9 +331,9 @@ def _encode(path: str, end_id: int, shard_tokens: int) -> Callable[[Iterable[pa.
             row = {"part": part, "part_start": start, "n_ids": size, "shard": pack(names, documents, first_rule)}
             return pa.RecordBatch.from_pylist([row], SHARD_COLUMNS)
 
-        for batch in batches:
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                documents.append(np.append(words.encode(text.as_py() or b""), np.int32(end_id)))
+        for part_of_batch in (batch.slice(at, TEXTS) for batch in batches for at in range(0, batch.num_rows, TEXTS)):
+            for name, ids in zip(part_of_batch.column(0).to_pylist(), words.encode(part_of_batch.column(1)), strict=True):
+                documents.append(np.append(ids, np.int32(end_id)))
                 names.append(name)
                 size += len(documents[-1])
                 if size >= shard_tokens:
@@ -343,7 +356,7 @@ def write_shards(documents: DataFrame, tokenizer: str, end_id: int, shard_tokens
     """
     ordered = (
         documents.where(F.col("doc_id").isNotNull())
-        .select("doc_id", F.col("text").cast("binary").alias("text"))
+        .select("doc_id", "text")
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
