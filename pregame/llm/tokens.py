@@ -73,7 +73,7 @@ class WordIds(dict):
 
     def reset(self) -> None:
         self.clear()
-        self.new: list[bytes] = []
+        self.new: list[str] = []
         self.starts, self.ids = np.zeros(1 << 16, np.int64), np.empty(1 << 16, np.int32)
         self.known, self.used = 0, 0
 
@@ -84,7 +84,7 @@ class WordIds(dict):
         self.update(first)
         self.known, self.used = kept, int(self.starts[kept])
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word: str) -> int:
         self[word] = row = len(self)
         self.new.append(word)
         return row
@@ -94,6 +94,8 @@ class WordIds(dict):
 
     def _simple(self, word: str) -> list[int] | None:
         """Ids of a word of plain letters, with or without a full stop or comma, straight from the vocabulary's merges."""
+        if word.isascii() and word.isalpha():
+            return [t.id for t in self.merged(word)]
         if not word:  # white space at a text's end leaves one
             return []
         letters, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
@@ -106,7 +108,7 @@ class WordIds(dict):
         return [t.id for part in (letters.translate(self.letters), mark) if part for t in self.merged(part)]
 
     def _learn(self) -> None:
-        words = [w.decode("utf-8", "replace") for w in self.new]
+        words = self.new
         found = [self._simple(w) for w in words]
         others = [i for i, ids in enumerate(found) if ids is None]
         for at in range(0, len(others), CALL):
@@ -121,7 +123,7 @@ class WordIds(dict):
         self.ids[self.used : ends[-1]] = [i for x in found for i in x]
         self.starts[self.known + 1 : len(self) + 1] = ends
         self.known, self.used = len(self), int(ends[-1])
-        self.new.clear()
+        self.new = []
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of each text of a string array; null is empty."""
@@ -141,7 +143,7 @@ class WordIds(dict):
         if len(self) > WORDS_KEPT:
             self.forget(WORDS_KEPT // 2)
         words = texts.flatten().dictionary_encode()  # each distinct word is looked up once
-        names = words.dictionary.cast(pa.binary()).to_pylist()
+        names = words.dictionary.to_pylist()
         known = np.fromiter(map(self.__getitem__, names), np.int64, len(names))
         if self.new:
             self._learn()
@@ -181,8 +183,8 @@ def compress(ids: np.ndarray, last: np.ndarray, first_rule: int, rules: np.ndarr
     while len(live) and len(rules) < room:
         pairs = ids[live].astype(np.int64) << 32 | ids[live + 1]
         if len(live) > 1 << 16:  # a count of hashes leaves out most rare pairs
-            slots = (pairs * np.int64(-7046029254386353131)).view(np.uint64) >> np.uint64(44)
-            frequent = (np.bincount(slots.view(np.int64), minlength=1 << 20) >= least)[slots]
+            slots = (pairs * np.int64(-7046029254386353131)).view(np.uint64) >> np.uint64(46)
+            frequent = (np.bincount(slots.view(np.int64), minlength=1 << 18) >= least)[slots]
             live, pairs = live[frequent], pairs[frequent]
         # Of a run of one symbol every second pair counts.
         same = (np.diff(pairs, prepend=-1) == 0) & (np.diff(live, prepend=-2) == 1)
