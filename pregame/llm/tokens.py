@@ -94,22 +94,22 @@ class WordIds(dict):
 
     def _simple(self, word: str) -> list[int] | None:
         """Ids of a word of plain letters, with or without a full stop or comma, straight from the vocabulary's merges."""
-        if word.isascii() and word.isalpha():
-            return [t.id for t in self.merged(word)]
         if not word:  # white space at a text's end leaves one
             return []
         letters, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
         if not letters.isascii():
-            if not letters or max(letters) >= "\u0600" or "\u03a3" in letters or not is_normalized("NFC", letters):
+            if max(letters) >= "\u0600" or "\u03a3" in letters or not is_normalized("NFC", letters):
                 return None
             letters = letters.lower()
         if not letters.isalpha():
             return None
-        return [t.id for part in (letters.translate(self.letters), mark) if part for t in self.merged(part)]
+        ids = [t.id for t in self.merged(letters if letters.isascii() else letters.translate(self.letters))]
+        return ids + [t.id for t in self.merged(mark)] if mark else ids
 
     def _learn(self) -> None:
         words = self.new
-        found = [self._simple(w) for w in words]
+        merged, simple = self.merged, self._simple
+        found = [[t.id for t in merged(w)] if w.isascii() and w.isalpha() else simple(w) for w in words]
         others = [i for i, ids in enumerate(found) if ids is None]
         for at in range(0, len(others), CALL):
             some = others[at : at + CALL]
@@ -152,7 +152,8 @@ class WordIds(dict):
         lengths = self.starts[rows + 1] - starts
         ends = np.append(0, np.cumsum(lengths))
         bounds = ends[np.append(0, np.cumsum(texts.value_lengths().to_numpy()))].tolist()
-        return self.ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)], bounds
+        places = np.arange(ends[-1], dtype=np.int32) + np.repeat((starts - ends[:-1]).astype(np.int32), lengths)
+        return self.ids[places], bounds
 
 
 class _ByteLetters(dict):
