@@ -45,7 +45,7 @@ MAGIC = b"TIDS"
 #: Distinct words whose ids a Python worker remembers before it forgets the later half.
 WORDS_KEPT = 600_000
 #: Words tokenized in one call, and texts split into words together.
-CALL, TEXTS = 4096, 2048
+CALL, TEXTS = 4096, 1024
 #: Tells whether words can be tokenized one by one: cases, accents, marks and white space.
 PROBE = "It's a Test,  of\tGR\u00dc\u00dfE. na\u00efve \u00c9tude, 42 \u0421\u043b\u043e\u0432\u043e \u4e2d\u6587 e\u0301t\u00e9... (x)\n"
 
