@@ -31,7 +31,7 @@ UNKNOWN = "und"
 ORDERS = 3
 SLOT_BITS = 20
 #: Characters looked at together; bounds the memory of a batch, also within one long text.
-SPAN = 1 << 20
+SPAN = 1 << 18
 
 PREDICTION = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
@@ -211,7 +211,7 @@ def predicted(model: LanguageModel, text: Column) -> Column:
     @F.pandas_udf(PREDICTION)
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            parts = [shared.value.predict(list(texts[i : i + 256])) for i in range(0, len(texts), 256)]
+            parts = [shared.value.predict(list(texts[i : i + 128])) for i in range(0, len(texts), 128)]
             yield pd.DataFrame({name: np.concatenate([p[k] for p in parts]) if parts else [] for k, name in enumerate(PREDICTION.names)})
 
     return score(text)
