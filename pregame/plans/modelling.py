@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import IsotonicRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T_
@@ -121,8 +121,8 @@ def split_of(season: str = "season") -> F.Column:
     )
 
 
-def model_frame_of(matchups: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """Games from week 3 on with the label, the season split and the features as doubles."""
+def model_frame_of(matchups: DataFrame, features: Sequence[str] = MODEL_FEATURES, keep: Sequence[str] = ()) -> DataFrame:
+    """Games from week 3 on with the label, the season split, the features as doubles and the columns to ``keep``."""
     require_columns(matchups, ["season", "week", "game_id", LABEL, *features], "matchups")
     return matchups.where(F.col("week") >= MIN_MODEL_WEEK).select(
         "season",
@@ -131,6 +131,7 @@ def model_frame_of(matchups: DataFrame, features: Sequence[str] = MODEL_FEATURES
         LABEL,
         split_of().alias("split"),
         *[F.col(c).cast("double").alias(c) for c in features],
+        *keep,
     )
 
 
@@ -495,12 +496,32 @@ def logistic_scores(spark: SparkSession, folder: str) -> DataFrame:
     return held_out_scores(materialized_frame(spark, folder), "logistic_regression").drop("model")
 
 
+def calibrated(scored: DataFrame) -> DataFrame:
+    """Scores with ``calibrated_prob``: the rising function of the score that fits the
+    validation labels best, by least squares, and straight lines between validation scores.
+
+    Pools of neighbouring scores are formed within ranges first, so that few are left to
+    join. Without validation rows the column is null.
+    """
+    columns = ["game_id", "split", "label", "score"]
+    known = scored.where(F.col("split") == "validation").select("score", F.col("label").cast("double"))
+    if known.isEmpty():
+        return scored.select(*columns, F.lit(None).cast("double").alias("calibrated_prob"))
+    rising = IsotonicRegression(featuresCol="score", labelCol="label", predictionCol="calibrated_prob").fit(known)
+    return rising.transform(scored.select(*columns))
+
+
+def calibrated_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistic scores corrected so that games forecast at 70 % are won about 70 % of the time."""
+    return calibrated(stored(logistic_scores(spark, folder), "scores"))
+
+
 def forest_model(spark: SparkSession, folder: str) -> DataFrame:
     """Random-forest home-win probabilities and predictions for validation and test games."""
     return held_out_scores(materialized_frame(spark, folder), "random_forest").drop("model")
 
 
-def _all_scores(spark: SparkSession, folder: str) -> DataFrame:
+def both_models_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Both models' scores, written once: every metric reads them again."""
     frame = materialized_frame(spark, folder)
     logistic, forest = (held_out_scores(frame, name) for name in MODELS)
@@ -519,7 +540,7 @@ def evaluated(scored: DataFrame) -> DataFrame:
 
 def train_select_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """Both models' accuracy and AUC on validation and test, with the selected one marked."""
-    return evaluated(_all_scores(spark, folder))
+    return evaluated(both_models_scores(spark, folder))
 
 
 def selected_test_scores(scored: DataFrame) -> DataFrame:
@@ -530,13 +551,13 @@ def selected_test_scores(scored: DataFrame) -> DataFrame:
 
 def selected_model_test_report(spark: SparkSession, folder: str) -> DataFrame:
     """Classification report of the selected model on the test seasons."""
-    test = selected_test_scores(_all_scores(spark, folder)).withColumn("_all", F.lit(1))
+    test = selected_test_scores(both_models_scores(spark, folder)).withColumn("_all", F.lit(1))
     return classification_report(test, ["_all"]).drop("_all")
 
 
 def selected_model_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     """ROC curve points of the selected model's test scores."""
-    return roc_curve(selected_test_scores(_all_scores(spark, folder)), ["model", "split"])
+    return roc_curve(selected_test_scores(both_models_scores(spark, folder)), ["model", "split"])
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
