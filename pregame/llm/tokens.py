@@ -28,7 +28,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 from unicodedata import is_normalized
 
 import numpy as np
@@ -120,7 +120,7 @@ class WordIds(dict):
             self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
         while len(self) >= len(self.starts):
             self.starts = np.concatenate([self.starts, np.empty_like(self.starts)])
-        self.ids[self.used : ends[-1]] = [i for x in found for i in x]
+        self.ids[self.used : ends[-1]] = np.fromiter(chain.from_iterable(found), np.int32, int(ends[-1]) - self.used)
         self.starts[self.known + 1 : len(self) + 1] = ends
         self.known, self.used = len(self), int(ends[-1])
         self.new = []
@@ -143,7 +143,7 @@ class WordIds(dict):
         if len(self) > WORDS_KEPT:
             self.forget(WORDS_KEPT // 2)
         words = texts.flatten().dictionary_encode()  # each distinct word is looked up once
-        names = words.dictionary.to_pylist()
+        names = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # far quicker than to_pylist
         known = np.fromiter(map(self.__getitem__, names), np.int64, len(names))
         if self.new:
             self._learn()
