@@ -8,8 +8,9 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from pregame.operators import logistic
 from pregame.plans import modelling
-from pregame.plans.modelling import MODEL_FEATURES, fit_logistic
+from pregame.plans.modelling import MODEL_FEATURES, fit_logistic, fit_logistics
 
 
 def _frame(spark, n=600, seed=11):
@@ -54,6 +55,19 @@ def test_logistic_matches_newton_optimum(spark):
     assert np.max(np.abs(got - exact) / np.maximum(1.0, np.abs(exact))) < 1e-6
 
 
+def test_models_of_several_feature_sets_share_their_passes(spark, monkeypatch):
+    train = _frame(spark).where(F.col("split") == "train")
+    sets = [["a", "b", "c", "d", "e"], ["d", "a"], ["b"]]
+    alone = [fit_logistic(train, features).stages[1] for features in sets]
+    passes = []
+    sums = logistic._sums
+    monkeypatch.setattr(logistic, "_sums", lambda *args: passes.append(1) or sums(*args))
+    together = [model.stages[1] for model in fit_logistics(train, sets)]
+    assert len(passes) <= 10
+    for one, other in zip(alone, together, strict=True):
+        assert np.allclose([*one.coefficients, one.intercept], [*other.coefficients, other.intercept], atol=1e-7)
+
+
 def _model_frame(spark, n=600):
     """A made-up modelling frame in which one feature decides most games."""
     rng = random.Random(5)
