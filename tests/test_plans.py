@@ -23,3 +23,9 @@ def test_summary_scans_only_needed_columns(spark, sf001):
     names = {c.split("#")[0] for i in range(scans.size()) for c in scans.apply(i).output().mkString(" ").split()}
     assert {"home_score", "season"} <= names
     assert not names & {"notes", "stadium", "gametime"}
+
+
+def test_matchups_move_totals_and_no_means(spark, sf001):
+    plan = T.sides_by_game(T.build_team_games(spark, sf001))._jdf.queryExecution().sparkPlan().toString()
+    grouped = [line for line in plan.splitlines() if "partial_max(CASE WHEN (is_home" in line]
+    assert grouped and all("cum_points_for_before" in line and "_pg" not in line.replace("last3_point_diff_pg", "") for line in grouped)
