@@ -7,6 +7,8 @@ import pytest
 from pregame.operators.columns import MissingColumnsError
 from pregame.plans import store
 from pregame.plans import tables as T
+from pregame.session import stored
+from pregame.sources import replace_table, write_parquet
 
 
 def test_build_tables_shapes_and_laws(spark, sf0001):
@@ -39,6 +41,18 @@ def test_an_export_takes_the_place_of_earlier_ones(spark, sf0001, tmp_path):
     assert runs[0] != runs[1]
 
 
+def test_stored_tables_and_exports_are_packed_with_zstd(spark, tmp_path):
+    rows = spark.createDataFrame([(2020, "a"), (2021, "b")], "season int, name string")
+    written = {
+        "table": replace_table(rows, "packed_rows", f"{tmp_path}/table"),
+        "export": write_parquet(rows, f"{tmp_path}/export", ["season"]),
+        "between steps": stored(rows, "packed"),
+    }
+    for kind, back in written.items():
+        assert sorted(back.collect()) == sorted(rows.collect()), kind
+        assert all(f.endswith(".zstd.parquet") for f in back.inputFiles()), kind
+
+
 def test_missing_columns_named_before_writing(spark, sf0001):
     snap = spark.read.parquet(f"{sf0001}/schedule_snapshot.parquet").drop("week", "home_score")
     with pytest.raises(MissingColumnsError) as err:
